@@ -249,8 +249,7 @@ def employee_diff_between_days(spark: SparkSession, tables_dir: str, day1=None,
     j = a.join(b, F.col("a_" + spec.key) == F.col("b_" + spec.key), "full_outer")
     j = j.withColumns({c: F.when(F.col("_b").isNotNull(), F.col("b_" + c)).otherwise(F.col("a_" + c))
                        for c in spec.business_columns})
-    diff = F.filter(F.array(*[F.when(~F.col("a_" + c).eqNullSafe(F.col("b_" + c)), F.lit(c))
-                              for c in spec.business_columns]), lambda x: x.isNotNull())
+    diff = changed_columns(spec.business_columns, None, None, left_prefix="a_", right_prefix="b_")
     every = F.array(*[F.lit(c) for c in spec.business_columns])
     change = (F.when(F.col("_a").isNull(), F.lit("added")).when(F.col("_b").isNull(), F.lit("removed"))
               .otherwise(F.lit("changed")))
@@ -391,3 +390,31 @@ def _as_date(day) -> dt.date:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["changed_columns"]
+
+
+# ---------------------------------------------------------------- generated tables
+SYNTH_SEED = 42
+
+
+def synthesize_employee_table(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
+    """A seeded employee table as large as the delivered employee lines.
+
+    Departments are drawn from the department names delivered in the
+    department extracts, so the table joins the real departments.
+    """
+    from daybook.operators.synth import synthesize_table
+
+    t = _t(spark, tables_dir)
+    n = t.lines(t.employee).count()
+    names = t.snapshot(t.department).select("name").where(F.col("name").isNotNull())
+    return synthesize_table(spark, t.employee, n, seed, categories={"department": names})
+
+
+def evolve_employee_snapshot(spark: SparkSession, tables_dir: str, seed: int = SYNTH_SEED) -> DataFrame:
+    """The newest employee snapshot evolved one day by seeded deletes, edits and inserts."""
+    from daybook.operators.synth import evolve_snapshot
+
+    t = _t(spark, tables_dir)
+    spec = t.employee
+    newest = t.snapshot(spec).where(F.col("ds") == F.lit(t.newest_day(spec))).select(*spec.business_columns)
+    return evolve_snapshot(newest, spec, generation=1, seed=seed)

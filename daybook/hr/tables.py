@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.operators.changes import current_state
 from daybook.operators.history import backfill_history, snapshot_days
 from daybook.operators.snapshot import build_snapshot
-from daybook.session import scalar
+from daybook.session import scalar, spread_scan
 from daybook.sources.extracts import accepted_drops
 from daybook.spec import HR_LAKE_TYPES, EntitySpec, registry_from_table
 
@@ -31,9 +31,13 @@ class HrTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.tables_dir}/{name}.parquet")
+        """A landing table; the reader (file listing and footer schema) is set up once per name."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.tables_dir}/{name}.parquet")
+        return self._tables[name]
 
     @cached_property
     def registry(self) -> dict[str, EntitySpec]:
@@ -55,7 +59,11 @@ class HrTables:
         return self.table("extract_drops")
 
     def lines(self, spec: EntitySpec) -> DataFrame:
-        return self.table(f"{spec.name}_lines")
+        name = f"{spec.name}_lines"
+        if name not in self._tables:
+            self._tables[name] = spread_scan(self.spark.read.parquet(f"{self.tables_dir}/{name}.parquet"),
+                                              "drop_id", "line_no")
+        return self._tables[name]
 
     def accepted(self, spec: EntitySpec) -> DataFrame:
         return accepted_drops(self.drops, spec)

@@ -69,7 +69,7 @@ def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) ->
         *payload, first.alias("ds_first"), F.lit(None).cast("string").alias("ds_deleted"), day.alias("ds")))
     tomb = F.when(leaves, F.struct(
         *payload, first.alias("ds_first"), gone.alias("ds_deleted"), gone.alias("ds")))
-    rows = s.select(F.inline(F.filter(F.array(change, tomb), lambda x: x.isNotNull())))
+    rows = s.select(F.explode(F.array(change, tomb)).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
     return rows.select(*spec.business_columns, row_hash(spec).alias("row_hash"), "ds_first", "ds_deleted", "ds")
 
 

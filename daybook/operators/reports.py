@@ -124,8 +124,8 @@ def attrition_by_group(log: DataFrame, key: str, group: str) -> DataFrame:
     own = (F.when(F.col("_kind") != "update", F.struct(F.col(group).alias("v"), F.col("_kind").alias("k")))
            .when(moved, F.struct(F.col(group).alias("v"), F.lit("moved_in").alias("k"))))
     out = F.when(moved, F.struct(F.col("_prev").alias("v"), F.lit("moved_out").alias("k")))
-    events = x.select("ds", F.inline(F.filter(F.array(own.cast(ev_struct), out.cast(ev_struct)),
-                                              lambda e: e.isNotNull())))
+    events = (x.select("ds", F.explode(F.array(own.cast(ev_struct), out.cast(ev_struct))).alias("_e"))
+              .where(F.col("_e").isNotNull()).select("ds", "_e.v", "_e.k"))
     counts = events.groupBy("ds", "v").agg(
         *[F.count(F.when(F.col("k") == k, 1)).alias(k) for k in ("joined", "departed", "moved_in", "moved_out")])
     return counts.select(F.to_date("ds").alias("ds"), F.col("v").alias(group),

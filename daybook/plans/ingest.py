@@ -90,7 +90,8 @@ def rebuild_history_from(lake: Lake, snapshot: DataFrame, accepted: DataFrame, s
     d = _day(day)
     history = lake.read_history(spec, before=d)
     state = current_state(history, spec)
-    prior_day = history.agg(F.max("ds")).first()[0]
+    earlier = [x for x in lake.days_in(lake.silver_dir(spec)) if x < d]
+    prior_day = earlier[-1].isoformat() if earlier else None
     later = snapshot.where(F.col("ds") >= F.lit(d)).select(*spec.business_columns, "ds")
     days = snapshot_days(accepted.where(F.col("ds") >= F.lit(d)))
     if prior_day is None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.functions.compare import names_where
 from daybook.functions.typing import fails_to_type, typed_column
 from daybook.spec import EntitySpec
 
@@ -83,15 +84,13 @@ def typed_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
         value = typed_column(text, c.lake_type)
         typed.append(value.alias(c.name))
         if c.lake_type != "string":
-            bad.append(F.when(fails_to_type(text, value), F.lit(c.name)))
-    bad_columns = (F.filter(F.array(*bad), lambda x: x.isNotNull()) if bad
-                   else F.array().cast("array<string>"))
-    key_source = spec.column(spec.key).source_name
-    return lines.select(
-        "drop_id", "line_no", "ds", *typed,
-        bad_columns.alias("bad_columns"),
-        F.col(key_source).isNotNull().alias("_key_present"),
-    ).withColumn("valid", F.col("_key_present") & (F.size("bad_columns") == 0)).drop("_key_present")
+            bad.append((c.name, fails_to_type(text, value)))
+    key_present = F.col(spec.column(spec.key).source_name).isNotNull()
+    valid = key_present
+    for _, cond in bad:
+        valid = valid & ~cond
+    return lines.select("drop_id", "line_no", "ds", *typed,
+                        names_where(bad).alias("bad_columns"), valid.alias("valid"))
 
 
 def lines_of_accepted_drops(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> DataFrame:

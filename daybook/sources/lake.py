@@ -123,36 +123,49 @@ class Lake:
         """All days of an entity's change log as one table."""
         return self.read_days(self.silver_dir(spec), spec.log_schema, before=before, since=since, upto=upto)
 
+    def write_days(self, rows: DataFrame, base: str, schema, days) -> None:
+        """Replace the given day partitions under ``base`` with ``rows`` (which carry ``ds``).
+
+        Days with rows are replaced by one dynamic-overwrite write; listed days
+        left without rows are reset to an empty partition carrying the schema.
+        Other days are not touched. The rows are persisted for the write so
+        the days they cover are known without computing them twice.
+        """
+        parts = _with_day_parts(rows).persist()
+        try:
+            with_rows = {dt.date.fromisoformat(ds_text(r[0])) for r in parts.select("ds").distinct().collect()}
+            if with_rows:
+                (parts.write.partitionBy(*_PARTS).mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").parquet(base))
+        finally:
+            parts.unpersist()
+        empty = self.spark.createDataFrame([], schema)
+        for d in sorted({dt.date.fromisoformat(ds_text(x)) for x in days} - with_rows):
+            self.write_day(empty, f"{base}/{day_suffix(d)}")
+
     def write_history(self, log: DataFrame, spec: EntitySpec, days: list | None = None,
                       since=None) -> None:
         """Write a log partitioned by day, one directory per day.
 
         Without ``since`` the whole log is replaced. With ``since``, the day
-        directories from that day on are replaced (dynamic partition
-        overwrite) and earlier days are left untouched. Every day in ``days``,
-        and every stored day from ``since`` on, ends with a directory; a day
-        without rows gets an empty file carrying the schema.
+        directories from that day on are replaced and earlier days are left
+        untouched. Every day in ``days``, and every stored day from ``since``
+        on, ends with a directory; a day without rows gets an empty file
+        carrying the schema.
         """
         base = self.silver_dir(spec)
         rows = log.select(*spec.log_columns)
-        if since is not None:
-            rows = rows.where(F.col("ds") >= F.lit(ds_text(since)))
-        parts = rows.withColumns({
-            "year": F.substring("ds", 1, 4), "month": F.substring("ds", 6, 2), "day": F.substring("ds", 9, 2)})
-        writer = parts.write.partitionBy(*_PARTS)
         wanted = {dt.date.fromisoformat(ds_text(d)) for d in days or []}
-        empty = self.spark.createDataFrame([], spec.log_schema)
         if since is None:
-            writer.mode("overwrite").parquet(base)
+            _with_day_parts(rows).write.partitionBy(*_PARTS).mode("overwrite").parquet(base)
+            empty = self.spark.createDataFrame([], spec.log_schema)
             for d in sorted(wanted - set(self.days_in(base))):
                 self.write_day(empty, self.silver_dir(spec, d))
             return
         start = dt.date.fromisoformat(ds_text(since))
-        # Reset every day from `since` on to an empty partition, then append
-        # the new rows below them; earlier days are not touched.
-        for d in sorted({d for d in set(self.days_in(base)) | wanted if d >= start}):
-            self.write_day(empty, self.silver_dir(spec, d))
-        writer.mode("append").parquet(base)
+        rows = rows.where(F.col("ds") >= F.lit(start.isoformat()))
+        reset = {d for d in set(self.days_in(base)) | wanted if d >= start}
+        self.write_days(rows, base, spec.log_schema, reset)
 
     # quarantine
     def write_quarantine(self, rows: DataFrame, spec: EntitySpec, day) -> None:
@@ -166,6 +179,12 @@ class Lake:
         return self.spark.read.parquet(self.gold_dir(domain, product))
 
 
+def _with_day_parts(df: DataFrame) -> DataFrame:
+    text = F.col("ds").cast("string")
+    return df.withColumns({
+        "year": F.substring(text, 1, 4), "month": F.substring(text, 6, 2), "day": F.substring(text, 9, 2)})
+
+
 def _with_parts(schema):
     from pyspark.sql import types as T
     return T.StructType(list(schema.fields) + [T.StructField(p, T.IntegerType(), True) for p in _PARTS])
