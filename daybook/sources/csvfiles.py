@@ -23,6 +23,13 @@ DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# When reading, an unquoted empty field is null and a quoted one ("") is an
+# empty text; a null marker that cannot occur in a field keeps the two apart.
+_READ_ONLY = {
+    "multiLine": "true",
+    "nullValue": "\u0000",
+}
+
 _WRITE_ONLY = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -46,7 +53,7 @@ def read_landing_csv(spark: SparkSession, path: str, spec: EntitySpec | None = N
     renamed from source names to lake names. Without a spec, types are
     inferred and every column is kept.
     """
-    reader = spark.read.options(**DIALECT).option("multiLine", "true")
+    reader = spark.read.options(**DIALECT).options(**_READ_ONLY)
     if spec is None:
         return reader.option("inferSchema", "true").csv(path)
     df = (reader.schema(_source_schema(spec, typed)).option("enforceSchema", "false")
