@@ -237,15 +237,22 @@ def replay_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_logs(reference: DataFrame, other: DataFrame, method: str, spec) -> DataFrame:
-    """Rows of ``other``, and rows missing from or extra to ``reference``, compared on all columns."""
+    """Rows of ``other``, and rows missing from or extra to ``reference``, compared on all columns.
+
+    Both logs are tagged and counted per distinct row in one aggregate, so
+    repeated rows count as often as they occur on each side.
+    """
     cols = spec.log_columns
-    ref = reference.select(*cols)
-    oth = other.select(*cols)
-    missing = ref.exceptAll(oth).agg(F.count(F.lit(1)).alias("missing_rows"))
-    extra = oth.exceptAll(ref).agg(F.count(F.lit(1)).alias("extra_rows"))
-    size = oth.agg(F.count(F.lit(1)).alias("log_rows"))
-    return size.crossJoin(missing).crossJoin(extra).select(
-        F.lit(method).alias("method"), "log_rows", "missing_rows", "extra_rows")
+    tagged = reference.select(*cols, F.lit(1).alias("_r"), F.lit(0).alias("_o")).unionByName(
+        other.select(*cols, F.lit(0).alias("_r"), F.lit(1).alias("_o")))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_r").alias("_r"), F.sum("_o").alias("_o"))
+    return per_row.agg(
+        F.sum("_o").cast("bigint").alias("log_rows"),
+        F.sum(F.greatest(F.col("_r") - F.col("_o"), F.lit(0))).cast("bigint").alias("missing_rows"),
+        F.sum(F.greatest(F.col("_o") - F.col("_r"), F.lit(0))).cast("bigint").alias("extra_rows"),
+    ).select(F.lit(method).alias("method"), F.coalesce("log_rows", F.lit(0)).alias("log_rows"),
+             F.coalesce("missing_rows", F.lit(0)).alias("missing_rows"),
+             F.coalesce("extra_rows", F.lit(0)).alias("extra_rows"))
 
 
 def _days(values) -> list[dt.date]:

@@ -280,9 +280,9 @@ def department_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     cal = bounds.select(F.explode(F.sequence("_a", "_b")).alias("ds"))
     from pyspark.sql import Window
     cal = cal.withColumn("ord", F.row_number().over(Window.orderBy("ds")))
-    e = H.states_by_day(t.log(t.employee), cal, t.employee)
+    totals = H.group_totals_by_day(t.log(t.employee), cal, t.employee, "department", "salary")
     d = H.states_by_day(t.log(t.department), cal, t.department)
-    return R.department_stats_by_day(e, d)
+    return R.department_stats_by_day(totals, d)
 
 
 def salary_total_by_department(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -162,16 +162,15 @@ def presence_spans(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) -> Da
     run. The aggregate by ``(key, run)`` reuses the window's partitioning on
     the key, so no second shuffle is needed.
     """
-    last_ord = F.broadcast(days.agg(F.max("ord").alias("_last_ord")))
+    last_ord = _last_ordinal(days)
     s = snapshot.select(spec.key, "ds").join(F.broadcast(days.select("ds", "ord")), "ds")
     w = Window.partitionBy(spec.key).orderBy("ord")
     s = s.withColumn("_run", F.col("ord") - F.row_number().over(w))
     spans = s.groupBy(spec.key, "_run").agg(
         F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
         F.count(F.lit(1)).cast("int").alias("days_present"), F.max("ord").alias("_end_ord"))
-    return spans.crossJoin(last_ord).select(
-        spec.key, "first_day", "last_day", "days_present",
-        (F.col("_end_ord") < F.col("_last_ord")).alias("ended"))
+    return spans.select(spec.key, "first_day", "last_day", "days_present",
+                        (F.col("_end_ord") < F.lit(last_ord)).alias("ended"))
 
 
 def log_before(log: DataFrame, day) -> DataFrame:
@@ -179,21 +178,29 @@ def log_before(log: DataFrame, day) -> DataFrame:
 
 
 def minimality_report(log: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row: log size, duplicate key-days, updates that change nothing, orphan tombstones."""
-    per_key_day = log.groupBy(spec.key, "ds").agg(F.count(F.lit(1)).alias("n"))
-    dups = per_key_day.agg(F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_key_days"))
+    """One row: log size, duplicate key-days, updates that change nothing, orphan tombstones.
+
+    One aggregate over the log after windows by key (the key-day count
+    shares the key's partitioning).
+    """
     p = previous_version(log, spec)
+    same_day = Window.partitionBy(spec.key, "ds")
+    p = p.withColumn("_n", F.count(F.lit(1)).over(same_day)).withColumn(
+        "_first", F.row_number().over(same_day.orderBy("ds_deleted", "row_hash")) == 1)
     kind = change_kind()
-    checks = p.agg(
-        F.count(F.lit(1)).alias("log_rows"),
+    return p.agg(
+        F.count(F.lit(1)).cast("bigint").alias("log_rows"),
+        F.count(F.when((F.col("_n") > 1) & F.col("_first"), 1)).cast("bigint").alias("duplicate_key_days"),
         F.count(F.when((kind == "update") & F.col("prev").isNotNull()
-                       & same_values(spec.business_columns, None, "prev"), 1)).alias("noop_updates"),
-        F.count(F.when((kind == "delete") & (F.col("prev").isNull()
-                                             | F.col("prev.ds_deleted").isNotNull()), 1)).alias("orphan_tombstones"),
+                       & same_values(spec.business_columns, None, "prev"), 1)).cast("bigint").alias("noop_updates"),
+        F.count(F.when((kind == "delete") & (F.col("prev").isNull() | F.col("prev.ds_deleted").isNotNull()), 1))
+        .cast("bigint").alias("orphan_tombstones"),
     )
-    return checks.crossJoin(dups).select(
-        F.col("log_rows").cast("bigint"), F.col("duplicate_key_days").cast("bigint"),
-        F.col("noop_updates").cast("bigint"), F.col("orphan_tombstones").cast("bigint"))
+
+
+def _last_ordinal(days: DataFrame) -> int:
+    """The greatest day ordinal (the day list is one row per day)."""
+    return days.agg(F.max("ord")).first()[0] or 0
 
 
 def states_by_day(log: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -206,14 +213,52 @@ def states_by_day(log: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFram
     per day and is broadcast.
     """
     ordered = days.select(F.col("ds").alias("_day"), "ord")
-    last = ordered.agg(F.max("ord").alias("_last"))
+    last = _last_ordinal(days)
     w = Window.partitionBy(spec.key).orderBy("ds")
     v = log.withColumn("_next", F.lead("ds").over(w)).where(F.col("ds_deleted").isNull())
     v = v.withColumn("_from", F.to_date("ds")).withColumn("_to", F.to_date("_next"))
     lo = F.broadcast(ordered.select(F.col("_day").alias("_from"), F.col("ord").alias("_lo")))
     hi = F.broadcast(ordered.select(F.col("_day").alias("_to"), (F.col("ord") - 1).alias("_hi")))
-    span = (v.join(lo, "_from").join(hi, "_to", "left").crossJoin(F.broadcast(last))
-            .withColumn("_hi", F.coalesce("_hi", "_last")))
+    span = (v.join(lo, "_from").join(hi, "_to", "left")
+            .withColumn("_hi", F.coalesce("_hi", F.lit(last))))
     expanded = span.where(F.col("_lo") <= F.col("_hi")).withColumn("ord", F.explode(F.sequence("_lo", "_hi")))
     out = expanded.join(F.broadcast(ordered), "ord")
     return out.select(*log.columns, F.col("_day").alias("as_of"))
+
+
+def group_totals_by_day(log: DataFrame, days: DataFrame, spec: EntitySpec, group: str, measure: str) -> DataFrame:
+    """Per day of ``days`` and exact ``group`` value: live rows and the sum of ``measure``.
+
+    A sweep instead of per-day states: each log version adds its row (and
+    measure) to its group on the ordinal of its day and withdraws it on the
+    ordinal of the key's next log row. Deltas are summed per (group, ordinal),
+    combining map-side, and a running sum per group gives the totals; each
+    group then holds at most two rows per day, however many rows it has.
+    Every log day must be one of ``days``. ``total`` is null for a group whose
+    measures are all null, as a SQL sum is.
+    """
+    ordered = days.select(F.col("ds").alias("_day"), "ord")
+    last = _last_ordinal(days)
+    w = Window.partitionBy(spec.key).orderBy("ds")
+    v = log.withColumn("_next", F.lead("ds").over(w)).where(F.col("ds_deleted").isNull())
+    v = v.withColumn("_from", F.to_date("ds")).withColumn("_to", F.to_date("_next"))
+    lo = F.broadcast(ordered.select(F.col("_day").alias("_from"), F.col("ord").alias("_lo")))
+    hi = F.broadcast(ordered.select(F.col("_day").alias("_to"), F.col("ord").alias("_hi")))
+    spans = v.join(lo, "_from").join(hi, "_to", "left").select(group, measure, "_lo", "_hi")
+    known = F.col(measure).isNotNull().cast("long")
+    value = F.coalesce(F.col(measure), F.lit(0)).cast("long")
+    adds = spans.select(group, F.col("_lo").alias("ord"), F.lit(1).alias("_n"), known.alias("_k"),
+                        value.alias("_m"))
+    drops = spans.where(F.col("_hi").isNotNull()).select(
+        group, F.col("_hi").alias("ord"), F.lit(-1).alias("_n"), (-known).alias("_k"), (-value).alias("_m"))
+    deltas = adds.unionByName(drops).groupBy(group, "ord").agg(
+        F.sum("_n").alias("_n"), F.sum("_k").alias("_k"), F.sum("_m").alias("_m"))
+    g = Window.partitionBy(group).orderBy("ord")
+    run = g.rowsBetween(Window.unboundedPreceding, 0)
+    levels = deltas.select(
+        group, "ord", F.sum("_n").over(run).alias("rows"), F.sum("_k").over(run).alias("_known"),
+        F.sum("_m").over(run).alias("_sum"), F.lead("ord").over(g).alias("_until"))
+    held = levels.withColumn("ord", F.explode(F.sequence("ord", F.coalesce(F.col("_until") - 1, F.lit(last)))))
+    out = held.where(F.col("rows") > 0).join(F.broadcast(ordered), "ord")
+    return out.select(F.col("_day").alias("as_of"), group, F.col("rows").cast("bigint").alias("rows"),
+                      F.when(F.col("_known") > 0, F.col("_sum")).cast("bigint").alias("total"))

@@ -97,15 +97,14 @@ def group_totals_by_day(states: DataFrame, day_col: str = "as_of") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("headcount"), F.sum("salary").alias("total_salary")))
 
 
-def department_stats_by_day(employee_states: DataFrame, department_states: DataFrame,
-                            day_col: str = "as_of") -> DataFrame:
-    """The salary-against-budget report for every day present in both per-day states."""
-    totals = (employee_states.groupBy(day_col, "department")
-              .agg(F.sum("salary").alias("total_salary")))
+def department_stats_by_day(totals: DataFrame, department_states: DataFrame, day_col: str = "as_of") -> DataFrame:
+    """The salary-against-budget report for every day, from per-day salary totals by
+    department text (``as_of, department, total``) and per-day live departments."""
     d = department_states.select(F.col(day_col).alias("_day"), "name", "budget")
-    j = d.join(totals, (d["_day"] == totals[day_col]) & (d["name"] == totals["department"]), "inner")
-    return j.select(F.col("_day").alias("ds"), "name", F.col("total_salary").cast("bigint").alias("total_salary"),
-                    "budget", budget_ratio(F.col("total_salary"), F.col("budget")).alias("salary_pct_budget"))
+    t = totals.select(F.col(day_col).alias("_tday"), "department", "total")
+    j = d.join(t, (d["_day"] == t["_tday"]) & (d["name"] == t["department"]), "inner")
+    return j.select(F.col("_day").alias("ds"), "name", F.col("total").cast("bigint").alias("total_salary"),
+                    "budget", budget_ratio(F.col("total"), F.col("budget")).alias("salary_pct_budget"))
 
 
 def attrition_by_group(log: DataFrame, key: str, group: str) -> DataFrame:
