@@ -64,12 +64,15 @@ def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) ->
     first = F.date_format("_run_start", "yyyy-MM-dd")
     day = F.date_format("ds", "yyyy-MM-dd")
     gone = F.date_format("next_ds", "yyyy-MM-dd")
-    payload = [F.col(key)] + [F.col(v) for v in vals]
+    payload = [F.col(v) for v in vals]
     change = F.when(F.col("_insert") | changed, F.struct(
         *payload, first.alias("ds_first"), F.lit(None).cast("string").alias("ds_deleted"), day.alias("ds")))
     tomb = F.when(leaves, F.struct(
         *payload, first.alias("ds_first"), gone.alias("ds_deleted"), gone.alias("ds")))
-    rows = s.select(F.explode(F.array(change, tomb)).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
+    # the key passes through the generator unchanged, so the output keeps the
+    # window's partitioning by key and later per-key steps need no new shuffle
+    rows = (s.select(key, F.explode(F.array(change, tomb)).alias("_r")).where(F.col("_r").isNotNull())
+            .select(key, "_r.*"))
     return rows.select(*spec.business_columns, row_hash(spec).alias("row_hash"), "ds_first", "ds_deleted", "ds")
 
 
