@@ -68,15 +68,16 @@ def department_landing_to_bronze(spark: SparkSession, tables_dir: str, day=None)
 
 
 def _bronze_to_silver(spark, tables_dir, entity, day=None):
-    """Load the days before ``day`` into the log, then run the daily job for ``day``."""
+    """Land the snapshots up to ``day`` in bronze, log the days before it, then run the daily job."""
     t, lake = _setup(spark, tables_dir)
     spec = t.spec(entity)
     d = day if day is not None else t.newest_day(spec)
+    upto = [x for x in t.snapshot_day_list(spec) if x <= _as_date(d)]
+    bronze = I.snapshots_to_bronze(lake, t.snapshot(spec).where(F.col("ds") <= F.lit(d)), spec, upto)
     earlier = t.accepted(spec).where(F.col("ds") < F.lit(d))
-    days = snapshot_days(earlier)
-    if days.limit(1).count():
-        I.backfill_to_lake(lake, t.snapshot(spec).where(F.col("ds") < F.lit(d)), days, spec)
-    I.landing_to_bronze(lake, t.lines(spec), t.drops, spec, d)
+    if len(upto) > 1:
+        snap = I.bronze_as_snapshot(bronze, spec).where(F.col("ds") < F.lit(d))
+        I.backfill_to_lake(lake, snap, snapshot_days(earlier), spec)
     return I.bronze_to_silver(lake, spec, d)
 
 
@@ -229,11 +230,18 @@ def reconcile_log(log: DataFrame, snapshot: DataFrame, days: DataFrame, spec) ->
 
 
 def replay_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every snapshot day against the state rebuilt from the written employee log."""
+    """Land every employee snapshot in bronze, log them, and check each day against the log.
+
+    The snapshots are computed once and read back from bronze for both the
+    log and the comparison.
+    """
     t, lake = _setup(spark, tables_dir)
     spec = t.employee
-    log = _backfill(t, lake, spec)
-    return reconcile_log(log, t.snapshot(spec), t.days(spec), spec)
+    day_list = t.snapshot_day_list(spec)
+    bronze = I.bronze_as_snapshot(I.snapshots_to_bronze(lake, t.snapshot(spec), spec, day_list), spec)
+    days = t.days(spec)
+    log = I.backfill_to_lake(lake, bronze, days, spec)
+    return reconcile_log(log, bronze, days, spec)
 
 
 def compare_logs(reference: DataFrame, other: DataFrame, method: str, spec) -> DataFrame:
@@ -255,8 +263,8 @@ def compare_logs(reference: DataFrame, other: DataFrame, method: str, spec) -> D
              F.coalesce("extra_rows", F.lit(0)).alias("extra_rows"))
 
 
-def _days(values) -> list[dt.date]:
-    return [dt.date.fromisoformat(ds_text(v)) for v in values]
+def _as_date(value) -> dt.date:
+    return dt.date.fromisoformat(ds_text(value))
 
 
 def state_rows(lake: Lake, spec, as_of=None) -> DataFrame:

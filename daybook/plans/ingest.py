@@ -73,6 +73,24 @@ def bronze_to_silver(lake: Lake, spec: EntitySpec, day) -> DataFrame:
     return lake.spark.read.schema(spec.log_schema).parquet(lake.silver_dir(spec, d))
 
 
+def snapshots_to_bronze(lake: Lake, snapshot: DataFrame, spec: EntitySpec, days: list) -> DataFrame:
+    """Write many days' clean snapshots to bronze in one job, one partition per day.
+
+    ``days`` lists every snapshot day covered; a day without rows still gets
+    its (empty) partition. Returns the written days read back.
+    """
+    lake.write_days(stamp_snapshot(snapshot, spec), lake.bronze_dir(spec), spec.log_schema, days)
+    if not days:
+        return lake.spark.createDataFrame([], spec.log_schema)
+    lo, hi = min(days), max(days)
+    return lake.read_bronze_days(spec, since=lo, upto=hi)
+
+
+def bronze_as_snapshot(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Bronze rows as a snapshot: business columns and the day as a date."""
+    return bronze.select(*spec.business_columns, F.to_date("ds").alias("ds"))
+
+
 def backfill_to_lake(lake: Lake, snapshot: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
     """Build the whole log in one pass and write it, one partition per snapshot day."""
     day_list = [r[0] for r in days.select("ds").collect()]

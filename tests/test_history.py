@@ -144,3 +144,28 @@ def test_null_or_repeated_key_is_refused(spark, lake):
     with pytest.raises(LoadError):
         bronze_to_silver(lake, SPEC, day(1))
     assert lake.days_in(lake.silver_dir(SPEC)) == []
+
+
+def test_stored_current_table_resumes_after_a_stop(lake, snapshot, days):
+    from daybook.plans.maintenance import materialize_current, merged_days
+
+    lake.write_history(backfill_history(snapshot, days, SPEC), SPEC, [day(d) for d in SNAPSHOTS])
+    all_days = [day(d) for d in SNAPSHOTS]
+    part = materialize_current(lake, SPEC, all_days, stop_after=2)
+    assert {(r["id"], r["v"]) for r in part.collect()} == set(SNAPSHOTS[2].items())
+    assert merged_days(lake, SPEC) == all_days[:2]
+    full = materialize_current(lake, SPEC, all_days)
+    assert full.count() == 0 and merged_days(lake, SPEC) == all_days
+    assert as_tuples(lake.read_history(SPEC)) == EXPECTED
+
+
+def test_compaction_keeps_later_states(lake, snapshot, days):
+    from daybook.plans.maintenance import compact_log
+
+    lake.write_history(backfill_history(snapshot, days, SPEC), SPEC, [day(d) for d in SNAPSHOTS])
+    compact_log(lake, SPEC, day(3))
+    assert lake.days_in(lake.silver_dir(SPEC)) == [day(3), day(4), day(5)]
+    log = lake.read_history(SPEC)
+    for d in (3, 4, 5):
+        state = current_state(log, SPEC, day(d))
+        assert {(r["id"], r["v"]) for r in state.collect()} == set(SNAPSHOTS[d].items())
