@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from daybook.hr.tables import HrTables
 from daybook.operators import history as H
-from daybook.operators.changes import current_state, ds_text
-from daybook.operators.history import backfill_history, snapshot_days
+from daybook.operators.changes import ds_text
+from daybook.operators.history import snapshot_days
+from daybook.operators.changes import preview
 from daybook.operators.privacy import pseudonymize
 from daybook.plans import ingest as I
 from daybook.plans import maintenance as M
@@ -193,7 +194,7 @@ def pii_pseudonymized_snapshot(spark: SparkSession, tables_dir: str, day=None, s
 def preview_employee_snapshot(spark: SparkSession, tables_dir: str, day=None, n: int = 20) -> DataFrame:
     """The first ``n`` rows by key of a day's bronze snapshot; run only on request."""
     bronze = employee_landing_to_bronze(spark, tables_dir, day)
-    return bronze.orderBy("employee_id").limit(n)
+    return preview(bronze, n, "employee_id")
 
 
 # ---------------------------------------------------------------- checks
@@ -265,7 +266,3 @@ def compare_logs(reference: DataFrame, other: DataFrame, method: str, spec) -> D
 
 def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(ds_text(value))
-
-
-def state_rows(lake: Lake, spec, as_of=None) -> DataFrame:
-    return current_state(lake.read_history(spec), spec, as_of)

@@ -13,8 +13,6 @@ time-travel queries.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from daybook.hr.tables import HrTables
 from daybook.operators import history as H
 from daybook.operators import quality as Q
 from daybook.operators import reports as R
-from daybook.operators.changes import (added_rows, change_kind, current_state, deleted_rows, ds_text,
+from daybook.operators.changes import (added_rows, change_kind, current_state, deleted_rows,
                                        modified_rows, stamp_snapshot)
 from daybook.operators.snapshot import duplicate_keys, line_quarantine
 from daybook.sources.extracts import header_report, lines_of_accepted_drops, typed_lines
@@ -381,17 +379,6 @@ def redelivered_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.redelivered_drops(t.drops, t.registry)
 
 
-def log_minimality(log: DataFrame, spec) -> DataFrame:
-    return H.minimality_report(log, spec)
-
-
-def _as_date(day) -> dt.date:
-    return dt.date.fromisoformat(ds_text(day))
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["changed_columns"]
-
-
 # ---------------------------------------------------------------- generated tables
 SYNTH_SEED = 42
 

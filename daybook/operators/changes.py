@@ -84,6 +84,15 @@ def latest_per_key(log: DataFrame, key: str, order_col: str = "ds") -> DataFrame
     return log.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
+    """The first ``n`` rows, by ``order_by`` when given so the preview is repeatable.
+
+    Ordered previews use Spark's top-k (each partition keeps its ``n`` best
+    rows before they are merged), never a full sort.
+    """
+    return (df.orderBy(order_by) if order_by else df).limit(n)
+
+
 def current_state(log: DataFrame, spec: EntitySpec, as_of=None) -> DataFrame:
     """The live table rebuilt from the change log, optionally as of a day."""
     if as_of is not None:

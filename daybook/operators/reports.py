@@ -30,6 +30,11 @@ def total_by_group(df: DataFrame, group: str, measure: str, alias: str = "total"
     return df.groupBy(group).agg(*aggs)
 
 
+def join_department_totals(departments: DataFrame, totals: DataFrame) -> DataFrame:
+    """Live departments joined to salary totals whose department text equals their name exactly."""
+    return departments.join(totals, departments["name"] == totals["department"], "inner")
+
+
 def department_stats(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """``name, total_salary, budget, salary_pct_budget`` per live department with staff.
 
@@ -38,7 +43,7 @@ def department_stats(employees: DataFrame, departments: DataFrame) -> DataFrame:
     name each get the full total.
     """
     totals = total_by_group(employees, "department", "salary", "total_salary")
-    joined = departments.join(totals, departments["name"] == totals["department"], "inner")
+    joined = join_department_totals(departments, totals)
     return joined.select(
         departments["name"], F.col("total_salary").cast("bigint").alias("total_salary"),
         departments["budget"], budget_ratio(F.col("total_salary"), departments["budget"]).alias("salary_pct_budget"))

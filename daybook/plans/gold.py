@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.operators.changes import current_state, ds_text
 from daybook.operators.reports import department_stats
@@ -38,7 +37,3 @@ def refresh_department_stats(lake: Lake, employee: EntitySpec, department: Entit
                              lake.read_history(department, upto=as_of), employee, department,
                              ds_text(as_of))
     return True
-
-
-def newest_log_day(log: DataFrame):
-    return log.agg(F.max("ds")).first()[0]

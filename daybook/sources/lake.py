@@ -167,6 +167,23 @@ class Lake:
         reset = {d for d in set(self.days_in(base)) | wanted if d >= start}
         self.write_days(rows, base, spec.log_schema, reset)
 
+    # SQL access
+    def register_views(self, specs, layer: str = "silver") -> list[str]:
+        """Expose each entity's log (or bronze snapshots) to Spark SQL as a temp view.
+
+        Views are named after the lower-cased entity, with a ``_bronze``
+        suffix for the bronze layer; returns the names registered.
+        """
+        names = []
+        for spec in specs:
+            if layer == "silver":
+                df, name = self.read_history(spec), spec.name.lower()
+            else:
+                df, name = self.read_bronze_days(spec), f"{spec.name.lower()}_bronze"
+            df.createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
     # quarantine
     def write_quarantine(self, rows: DataFrame, spec: EntitySpec, day) -> None:
         self.write_day(rows, self.quarantine_dir(spec, day))

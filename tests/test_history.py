@@ -169,3 +169,13 @@ def test_compaction_keeps_later_states(lake, snapshot, days):
     for d in (3, 4, 5):
         state = current_state(log, SPEC, day(d))
         assert {(r["id"], r["v"]) for r in state.collect()} == set(SNAPSHOTS[d].items())
+
+
+def test_logs_are_queryable_with_sql(spark, lake, snapshot, days):
+    lake.write_history(backfill_history(snapshot, days, SPEC), SPEC, [day(d) for d in SNAPSHOTS])
+    assert lake.register_views([SPEC]) == ["thing"]
+    live = spark.sql("""
+        SELECT id, v FROM (
+          SELECT *, rank() OVER (PARTITION BY id ORDER BY ds DESC) AS r FROM thing WHERE ds <= '2024-01-03')
+        WHERE r = 1 AND ds_deleted IS NULL""")
+    assert {(r["id"], r["v"]) for r in live.collect()} == set(SNAPSHOTS[3].items())
