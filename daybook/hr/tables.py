@@ -32,6 +32,7 @@ class HrTables:
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._days: dict[str, list] = {}
 
     def table(self, name: str) -> DataFrame:
         """A landing table; the reader (file listing and footer schema) is set up once per name."""
@@ -82,14 +83,20 @@ class HrTables:
 
     # ---- days used as default parameters ---------------------------------
     def snapshot_day_list(self, spec: EntitySpec) -> list[dt.date]:
-        """Snapshot days of an entity (one row per day, read into the driver)."""
-        return [r[0] for r in self.accepted(spec).select("ds").distinct().orderBy("ds").collect()]
+        """Snapshot days of an entity, ascending (one row per day, read into the driver once)."""
+        key = f"days:{spec.name}"
+        if key not in self._days:
+            rows = self.accepted(spec).select("ds").distinct().collect()
+            self._days[key] = sorted(r[0] for r in rows)
+        return self._days[key]
 
-    def newest_day(self, spec: EntitySpec) -> dt.date:
-        return scalar(self.accepted(spec).agg(F.max("ds")))
+    def newest_day(self, spec: EntitySpec) -> dt.date | None:
+        days = self.snapshot_day_list(spec)
+        return days[-1] if days else None
 
-    def first_day(self, spec: EntitySpec) -> dt.date:
-        return scalar(self.accepted(spec).agg(F.min("ds")))
+    def first_day(self, spec: EntitySpec) -> dt.date | None:
+        days = self.snapshot_day_list(spec)
+        return days[0] if days else None
 
     def newest_day_any(self) -> dt.date:
         return max(self.newest_day(self.employee), self.newest_day(self.department))
@@ -102,7 +109,7 @@ class HrTables:
     def middle_snapshot_day(self, spec: EntitySpec) -> dt.date:
         """The latest snapshot day on or before the middle of the period."""
         m = self.middle_day(spec)
-        return scalar(self.accepted(spec).where(F.col("ds") <= F.lit(m)).agg(F.max("ds")))
+        return max(d for d in self.snapshot_day_list(spec) if d <= m)
 
     def late_day(self, spec: EntitySpec) -> dt.date | None:
         """The earliest snapshot day whose accepted drop landed after a later day's drop."""
