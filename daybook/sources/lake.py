@@ -85,7 +85,8 @@ class Lake:
 
     # ---- readers and writers ---------------------------------------------
     def write_day(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
+        """Replace one day directory; files are sized by adaptive rebalancing."""
+        df.hint("rebalance").write.mode("overwrite").parquet(path)
 
     def read_days(self, base: str, schema, before=None, since=None, upto=None) -> DataFrame:
         """Read day partitions under ``base`` as one table, optionally bounded.
@@ -135,7 +136,7 @@ class Lake:
         try:
             with_rows = {dt.date.fromisoformat(ds_text(r[0])) for r in parts.select("ds").distinct().collect()}
             if with_rows:
-                (parts.write.partitionBy(*_PARTS).mode("overwrite")
+                (_rebalanced(parts).write.partitionBy(*_PARTS).mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").parquet(base))
         finally:
             parts.unpersist()
@@ -157,7 +158,7 @@ class Lake:
         rows = log.select(*spec.log_columns)
         wanted = {dt.date.fromisoformat(ds_text(d)) for d in days or []}
         if since is None:
-            _with_day_parts(rows).write.partitionBy(*_PARTS).mode("overwrite").parquet(base)
+            _rebalanced(_with_day_parts(rows)).write.partitionBy(*_PARTS).mode("overwrite").parquet(base)
             empty = self.spark.createDataFrame([], spec.log_schema)
             for d in sorted(wanted - set(self.days_in(base))):
                 self.write_day(empty, self.silver_dir(spec, d))
@@ -196,6 +197,16 @@ class Lake:
         return self.spark.read.parquet(self.gold_dir(domain, product))
 
 
+def _rebalanced(parts: DataFrame) -> DataFrame:
+    """Group rows by day before a partitioned write, so each task writes few day folders.
+
+    Adaptive execution splits a large day over several tasks and merges
+    small ones, so files stay near the advisory size instead of one small
+    file per task and day.
+    """
+    return parts.hint("rebalance", *_PARTS)
+
+
 def _with_day_parts(df: DataFrame) -> DataFrame:
     text = F.col("ds").cast("string")
     return df.withColumns({
