@@ -405,3 +405,20 @@ def evolve_employee_snapshot(spark: SparkSession, tables_dir: str, seed: int = S
     spec = t.employee
     newest = t.snapshot(spec).where(F.col("ds") == F.lit(t.newest_day(spec))).select(*spec.business_columns)
     return evolve_snapshot(newest, spec, generation=1, seed=seed)
+
+
+# ---------------------------------------------------------------- monitoring
+def quarantine_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines set aside per extract day, entity and reason, for data-quality monitoring."""
+    t = _t(spark, tables_dir)
+    parts = [line_quarantine(t.lines(spec), t.drops, spec).select("ds", F.lit(spec.name).alias("entity"), "reason")
+             for spec in (t.employee, t.department)]
+    return (parts[0].unionByName(parts[1]).groupBy("ds", "entity", "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def employee_tenure_by_department(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Live employees per department text with their average and longest tenure in days, as of a day."""
+    t = _t(spark, tables_dir)
+    day = as_of if as_of is not None else t.newest_day(t.employee)
+    return R.tenure_by_group(t.state(t.employee, day), "department", "hire_date", day)

@@ -78,6 +78,17 @@ def hire_date_cohorts(employees: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("employees"), F.sum("salary").alias("total_salary")))
 
 
+def tenure_by_group(df: DataFrame, group: str, start: str, as_of) -> DataFrame:
+    """Rows per group, with the average and longest days from ``start`` to ``as_of``.
+
+    Rows without a start date are counted but have no tenure.
+    """
+    days = F.datediff(F.lit(as_of).cast("date"), F.col(start))
+    return df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("employees"), F.avg(days).alias("avg_tenure_days"),
+        F.max(days).alias("max_tenure_days"))
+
+
 def approx_distinct_by_group(df: DataFrame, group: str, key: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``key`` per group (partial sketches merge map-side)."""
     return df.groupBy(group).agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_employees"))
