@@ -204,13 +204,13 @@ def department_state_as_of(spark: SparkSession, tables_dir: str, as_of=None) ->
 def employee_log_before_day(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     t = _t(spark, tables_dir)
     d = day if day is not None else t.middle_day(t.employee)
-    return H.log_before(t.log(t.employee), d)
+    return H.log_before(t.log(t.employee, before=d), d)
 
 
 def _state_before_and_snapshot(t: HrTables, day):
     spec = t.employee
     d = day if day is not None else t.newest_day(spec)
-    before = current_state(H.log_before(t.log(spec), d), spec)
+    before = current_state(t.log(spec, before=d), spec)
     snap = stamp_snapshot(t.snapshot(spec).where(F.col("ds") == F.lit(d)), spec, d)
     return spec, d, before, snap
 

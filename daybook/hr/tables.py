@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.changes import current_state
+from daybook.operators.changes import current_state, ds_text
 from daybook.operators.history import backfill_history, snapshot_days
 from daybook.operators.snapshot import build_snapshot
 from daybook.session import scalar, spread_scan
@@ -69,17 +69,20 @@ class HrTables:
     def accepted(self, spec: EntitySpec) -> DataFrame:
         return accepted_drops(self.drops, spec)
 
-    def snapshot(self, spec: EntitySpec) -> DataFrame:
-        return build_snapshot(self.lines(spec), self.drops, spec)
+    def snapshot(self, spec: EntitySpec, upto=None, before=None) -> DataFrame:
+        """Clean snapshots of every extract day, optionally bounded (the bound reaches the scan)."""
+        return build_snapshot(_bounded(self.lines(spec), upto, before), _bounded(self.drops, upto, before), spec)
 
-    def days(self, spec: EntitySpec) -> DataFrame:
-        return snapshot_days(self.accepted(spec))
+    def days(self, spec: EntitySpec, upto=None, before=None) -> DataFrame:
+        return snapshot_days(_bounded(self.accepted(spec), upto, before))
 
-    def log(self, spec: EntitySpec) -> DataFrame:
-        return backfill_history(self.snapshot(spec), self.days(spec), spec)
+    def log(self, spec: EntitySpec, upto=None, before=None) -> DataFrame:
+        """The change log; bounded to days up to (or before) a day it only reads those snapshots,
+        since a log row depends on its own and earlier snapshots only."""
+        return backfill_history(self.snapshot(spec, upto, before), self.days(spec, upto, before), spec)
 
     def state(self, spec: EntitySpec, as_of=None) -> DataFrame:
-        return current_state(self.log(spec), spec, as_of)
+        return current_state(self.log(spec, upto=as_of), spec)
 
     # ---- days used as default parameters ---------------------------------
     def snapshot_day_list(self, spec: EntitySpec) -> list[dt.date]:
@@ -116,3 +119,11 @@ class HrTables:
         from daybook.operators.quality import out_of_order_drops
         late = out_of_order_drops(self.accepted(spec))
         return scalar(late.agg(F.min("ds")))
+
+
+def _bounded(df: DataFrame, upto=None, before=None) -> DataFrame:
+    if upto is not None:
+        df = df.where(F.col("ds") <= F.lit(ds_text(upto)).cast("date"))
+    if before is not None:
+        df = df.where(F.col("ds") < F.lit(ds_text(before)).cast("date"))
+    return df
