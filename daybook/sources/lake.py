@@ -88,6 +88,10 @@ class Lake:
         """Replace one day directory; files are sized by adaptive rebalancing."""
         df.hint("rebalance").write.mode("overwrite").parquet(path)
 
+    def write_empty_day(self, schema, path: str) -> None:
+        """Reset one day directory to a single empty file carrying the schema."""
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
     def read_days(self, base: str, schema, before=None, since=None, upto=None) -> DataFrame:
         """Read day partitions under ``base`` as one table, optionally bounded.
 
@@ -124,13 +128,14 @@ class Lake:
         """All days of an entity's change log as one table."""
         return self.read_days(self.silver_dir(spec), spec.log_schema, before=before, since=since, upto=upto)
 
-    def write_days(self, rows: DataFrame, base: str, schema, days) -> None:
+    def write_days(self, rows: DataFrame, base: str, schema, days, keep_new_empty: bool = True) -> None:
         """Replace the given day partitions under ``base`` with ``rows`` (which carry ``ds``).
 
         Days with rows are replaced by one dynamic-overwrite write; listed days
-        left without rows are reset to an empty partition carrying the schema.
-        Other days are not touched. The rows are persisted for the write so
-        the days they cover are known without computing them twice.
+        left without rows are reset to an empty partition carrying the schema
+        (with ``keep_new_empty`` off, only those that already exist, to clear
+        them). Other days are not touched. The rows are persisted for the
+        write so the days they cover are known without computing them twice.
         """
         parts = _with_day_parts(rows).persist()
         try:
@@ -140,9 +145,11 @@ class Lake:
                  .option("partitionOverwriteMode", "dynamic").parquet(base))
         finally:
             parts.unpersist()
-        empty = self.spark.createDataFrame([], schema)
-        for d in sorted({dt.date.fromisoformat(ds_text(x)) for x in days} - with_rows):
-            self.write_day(empty, f"{base}/{day_suffix(d)}")
+        missing = {dt.date.fromisoformat(ds_text(x)) for x in days} - with_rows
+        if not keep_new_empty:
+            missing &= set(self.days_in(base))
+        for d in sorted(missing):
+            self.write_empty_day(schema, f"{base}/{day_suffix(d)}")
 
     def write_history(self, log: DataFrame, spec: EntitySpec, days: list | None = None,
                       since=None) -> None:
@@ -159,9 +166,8 @@ class Lake:
         wanted = {dt.date.fromisoformat(ds_text(d)) for d in days or []}
         if since is None:
             _rebalanced(_with_day_parts(rows)).write.partitionBy(*_PARTS).mode("overwrite").parquet(base)
-            empty = self.spark.createDataFrame([], spec.log_schema)
             for d in sorted(wanted - set(self.days_in(base))):
-                self.write_day(empty, self.silver_dir(spec, d))
+                self.write_empty_day(spec.log_schema, self.silver_dir(spec, d))
             return
         start = dt.date.fromisoformat(ds_text(since))
         rows = rows.where(F.col("ds") >= F.lit(start.isoformat()))

@@ -11,7 +11,8 @@ from daybook.session import new_work_dir
 from daybook.sources.extracts import DROPS_SCHEMA, accepted_drops, lines_schema
 from daybook.sources.lake import Lake
 from daybook.spec import ColumnSpec, EntitySpec
-from daybook.streaming.drops import DropIngest, lines_root, manifests_dir, run_drop_stream
+from daybook.streaming.drops import (DropIngest, lines_envelope, lines_root, manifest_envelope, manifests_dir,
+                                     run_drop_stream)
 
 SPEC = EntitySpec("staff", (ColumnSpec("staff_id", "staff_id", primary_key=True),
                             ColumnSpec("pay", "pay", "float", "bigint")), application="app", domain="dom")
@@ -57,9 +58,11 @@ def test_stream_with_restarts_equals_backfill(spark):
     drops, lines = tables(spark)
     work = new_work_dir(spark, "stream-test")
     landing, lake, checkpoint = f"{work}/landing", Lake(spark, f"{work}/lake"), f"{work}/checkpoint"
-    lines.write.partitionBy("drop_id").parquet(lines_root(landing, SPEC))
     order = [r["drop_id"] for r in drops.orderBy("landed_at").collect()]
     for chunk in (order[:2], order[2:5], order[5:]):
+        # lines and manifests land as separate files; each is a streaming source
+        lines.where(F.col("drop_id").isin(chunk)).write.mode("append").partitionBy("drop_id").parquet(
+            lines_root(landing, SPEC))
         drops.where(F.col("drop_id").isin(chunk)).repartition(2).write.mode("append").parquet(
             manifests_dir(landing))
         run_drop_stream(spark, lake, [SPEC], landing, checkpoint, max_files_per_trigger=1)
@@ -69,11 +72,27 @@ def test_stream_with_restarts_equals_backfill(spark):
 def test_replayed_batch_changes_nothing(spark):
     drops, lines = tables(spark)
     work = new_work_dir(spark, "stream-test")
-    landing, lake = f"{work}/landing", Lake(spark, f"{work}/lake")
-    lines.write.partitionBy("drop_id").parquet(lines_root(landing, SPEC))
-    ingest = DropIngest(spark, lake, [SPEC], landing)
-    ingest.process(drops.where(F.col("drop_id") <= 2), 0)
-    ingest.process(drops.where(F.col("drop_id") > 2), 1)
+    lake = Lake(spark, f"{work}/lake")
+    ingest = DropIngest(spark, lake, [SPEC])
+
+    def batch(manifest_cond, line_cond):
+        return manifest_envelope(drops.where(manifest_cond)).unionByName(
+            lines_envelope(lines.where(line_cond), SPEC))
+
+    drop = F.col("drop_id")
+    # the lines of drop 5 arrive one batch before its manifest
+    ingest.process(batch(drop <= 2, (drop <= 2) | (drop == 5)), 0)
+    ingest.process(batch(drop > 2, (drop > 2) & (drop != 5)), 1)
     first = rows(lake.read_history(SPEC))
-    ingest.process(drops.where(F.col("drop_id") > 2), 1)     # same batch again after a restart
+    ingest.process(batch(drop > 2, (drop > 2) & (drop != 5)), 1)     # the same batch again after a restart
     assert rows(lake.read_history(SPEC)) == first == rows(expected(spark))
+
+
+def test_lines_before_their_manifest_wait_for_it(spark):
+    drops, lines = tables(spark)
+    lake = Lake(spark, new_work_dir(spark, "stream-test") + "/lake")
+    ingest = DropIngest(spark, lake, [SPEC])
+    ingest.process(lines_envelope(lines.where(F.col("drop_id") == 1), SPEC), 0)
+    assert lake.read_history(SPEC).count() == 0
+    ingest.process(manifest_envelope(drops.where(F.col("drop_id") == 1)), 1)
+    assert {r["staff_id"] for r in lake.read_history(SPEC).collect()} == {"a", "b"}
