@@ -82,7 +82,11 @@ def spread_scan(df: DataFrame, *unique_cols: str) -> DataFrame:
     identify a row (even spread, and unlike round-robin no local sort); a
     scan that is already wide, as any large table is, is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= cores:
+            return df
+    except Exception:
+        # sessions without access to the RDD layer (Spark Connect) keep the scan as it is
         return df
     return df.repartition(cores, *unique_cols) if unique_cols else df.repartition(cores)
