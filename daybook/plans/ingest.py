@@ -67,8 +67,7 @@ def bronze_to_silver(lake: Lake, spec: EntitySpec, day) -> DataFrame:
         raise LoadError(f"{spec.name}: {d} precedes loaded day {later[-1]}; restate the log instead")
     snapshot = lake.read_bronze(spec, d).dropDuplicates()
     _check_keys(snapshot, spec)
-    history = lake.read_history(spec, before=d)
-    delta = snapshot_delta(current_state(history, spec), snapshot, spec, d)
+    delta = snapshot_delta(state_before(lake, spec, d), snapshot, spec, d)
     lake.write_silver(delta, spec, d)
     return lake.spark.read.schema(spec.log_schema).parquet(lake.silver_dir(spec, d))
 
@@ -91,6 +90,27 @@ def bronze_as_snapshot(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
     return bronze.select(*spec.business_columns, F.to_date("ds").alias("ds"))
 
 
+def state_before(lake: Lake, spec: EntitySpec, day) -> DataFrame:
+    """The live table before ``day``.
+
+    When the stored current table (see :mod:`daybook.plans.maintenance`) has
+    merged the newest log day before ``day``, and was written after that log
+    partition (a restated log makes it stale), it is read directly, so a daily
+    load does not rank the entire history; otherwise the state is rebuilt
+    from the log partitions before ``day``.
+    """
+    from daybook.plans.maintenance import current_version_dir, merged_days
+
+    d = _day(day)
+    logged = [x for x in lake.days_in(lake.silver_dir(spec)) if x < d]
+    merged = [x for x in merged_days(lake, spec) if x < d]
+    if logged and merged and merged[-1] == logged[-1]:
+        stored = current_version_dir(lake, spec, merged[-1])
+        if lake.modified_at(stored) >= lake.modified_at(lake.silver_dir(spec, logged[-1])):
+            return lake.spark.read.schema(spec.log_schema).parquet(stored)
+    return current_state(lake.read_history(spec, before=d), spec)
+
+
 def backfill_to_lake(lake: Lake, snapshot: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
     """Build the whole log in one pass and write it, one partition per snapshot day."""
     day_list = [r[0] for r in days.select("ds").collect()]

@@ -69,6 +69,13 @@ class Lake:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def modified_at(self, path: str) -> int:
+        """Latest modification time (ms) of the files directly under ``path``; 0 if none."""
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return 0
+        return max([st.getModificationTime() for st in fs.listStatus(p)] or [0])
+
     def days_in(self, base: str) -> list[dt.date]:
         """Days present as ``year=/month=/day=`` directories under ``base`` (a listing, no scan)."""
         fs, p = self._fs(base)

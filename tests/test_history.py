@@ -179,3 +179,19 @@ def test_logs_are_queryable_with_sql(spark, lake, snapshot, days):
           SELECT *, rank() OVER (PARTITION BY id ORDER BY ds DESC) AS r FROM thing WHERE ds <= '2024-01-03')
         WHERE r = 1 AND ds_deleted IS NULL""")
     assert {(r["id"], r["v"]) for r in live.collect()} == set(SNAPSHOTS[3].items())
+
+
+def test_daily_load_uses_the_stored_current_table(lake, snapshot):
+    from daybook.plans.ingest import state_before
+    from daybook.plans.maintenance import materialize_current
+
+    for d in (1, 2, 3):
+        load_bronze(lake, snapshot, d)
+        bronze_to_silver(lake, SPEC, day(d))
+    materialize_current(lake, SPEC, [day(d) for d in (1, 2, 3)])
+    plan = state_before(lake, SPEC, day(4))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan           # read from the stored table, no ranking of the history
+    for d in (4, 5):
+        load_bronze(lake, snapshot, d)
+        bronze_to_silver(lake, SPEC, day(d))
+    assert as_tuples(lake.read_history(SPEC)) == EXPECTED
