@@ -212,8 +212,26 @@ def _keep_first(data, offsets, starts: list, length: int):
     return n_words, removed, to_strings(out[solid], ends)
 
 
+def _cleaned(docs: DataFrame, carried: list[str], length: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, a struct of the carried columns; ``n_words``, ``n_removed`` and ``kept_text``."""
+    rows = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("hash"),
+                       F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"))
+    groups, tables = prefix_groups(rows, length)
+    found = find_repeats(send_leaves(rows.select("id", "hash", "text"), tables, length), groups)
+    by_doc = found.groupBy("id", "hash").agg(F.collect_list("starts").alias("starts"))
+
+    def run(batches):
+        for part in slices(batches, "text"):
+            n, removed, kept = _keep_first(*text_bytes(part.column("text")), part.column("starts").to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(n), pa.array(removed), kept.cast(pa.string())],
+                                             names=["doc", "n_words", "n_removed", "kept_text"])
+
+    schema = StructType([rows.schema["doc"], StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
+    return rows.join(by_doc, ["id", "hash"], "left").select("text", "starts", "doc").mapInArrow(run, schema)
+
+
 def without_repeats(docs: DataFrame, length: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents without the passages that an earlier document holds too.
+    """What is left of each document once passages that an earlier document holds too are gone.
 
     Words stand between ASCII white space. Every run of ``length`` words that
     also starts in a document with a smaller id is dropped; runs are judged on
@@ -222,21 +240,16 @@ def without_repeats(docs: DataFrame, length: int = WINDOW, id_col: str = "doc_id
     are integers; a row without one comes after all others, and rows with
     equal ids leave each other alone. A null text has no words.
     """
-    rows = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("hash"),
-                       F.col(f"`{text_col}`").alias("text"))
-    groups, tables = prefix_groups(rows, length)
-    found = find_repeats(send_leaves(rows, tables, length), groups)
-    by_doc = found.groupBy("id", "hash").agg(F.collect_list("starts").alias("starts"))
+    return _cleaned(docs, [id_col], length, id_col, text_col).select("doc.*", "n_words", "n_removed", "kept_text")
 
-    def run(batches):
-        for part in slices(batches, "text"):
-            n, removed, kept = _keep_first(*text_bytes(part.column("text")), part.column("starts").to_pylist(), length)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n), pa.array(removed), kept.cast(pa.string())],
-                                             names=[id_col, "n_words", "n_removed", "kept_text"])
 
-    schema = StructType([StructField(id_col, LongType()), StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    kept = rows.join(by_doc, ["id", "hash"], "left").select("id", "text", "starts").mapInArrow(run, schema)
-    return kept.withColumn(id_col, F.when(F.col(id_col) != LAST, F.col(id_col)))
+def remove_repeats(docs: DataFrame, length: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same documents, all columns included, with such passages cut out of their texts.
+
+    A text without repeats stays exactly as it is; the words left of any other are joined by single spaces.
+    """
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("doc")[text_col]).alias(text_col)
+    return _cleaned(docs, docs.columns, length, id_col, text_col).select(*[text if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark, tables_dir: str) -> DataFrame:
