@@ -7,6 +7,8 @@ streaming state go under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +39,10 @@ def tune(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from the session; raises when the cluster names none, since a
-    machine-local folder would not survive the loss of an executor.
+    Read from the session. If it names none, a session in local mode gets a
+    temporary folder, as driver and executors are one process there; on a
+    cluster this raises, since a machine-local folder would not survive the
+    loss of an executor.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -48,6 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return jsc.sc().getCheckpointDir().get()
+    if re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+        return jsc.sc().getCheckpointDir().get()
     raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
 
 
