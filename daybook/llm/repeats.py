@@ -15,7 +15,9 @@ passage that millions of documents share reaches its group once per task.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -86,100 +88,108 @@ def prefix_groups(docs: DataFrame, length: int) -> tuple[int, list[np.ndarray]]:
     return groups, tables
 
 
-SENT = "grp int, ids binary, texts binary, counts binary, starts binary, paths binary"
+def narrow(values: np.ndarray) -> bytes:
+    """Small integers with equal bytes side by side, so that the shuffle's compression finds the zeros."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _leaves(part: pa.RecordBatch, tables: list[np.ndarray], length: int):
-    path, start, first, prefix = suffixes(*text_bytes(part.column("text")), length)
-    group = tables[0][prefix[0]]
-    for table, value in zip(tables[1:], prefix[1:]):
-        group = np.where(group < 0, table[value], group)
-    return part.column("id").to_numpy(), part.column("hash").to_numpy(), np.diff(first), start.astype(np.int32), path, group
+def widen(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _sent(group: int, ids, texts, doc, start, path) -> dict:
-    """One row: the documents that have leaves here, how many each has, and the leaves."""
-    some, counts = np.unique(doc, return_counts=True)
-    return {"grp": group, "ids": ids[some].tobytes(), "texts": texts[some].tobytes(), "counts": counts.astype(np.int32).tobytes(),
-            "starts": start.tobytes(), "paths": None if path is None else path.tobytes()}
+#: Leaves of one block of documents, numbered through the block: of each document its id and number of leaves, the
+#: leaves and their paths. A row without paths describes the whole block and the repeats found within it.
+LEAVES = pa.schema([("grp", pa.int32()), ("block", pa.int64()), *((n, pa.binary()) for n in ("ids", "texts", "counts", "leaves", "paths"))])
+LEAVES_SQL = "grp int, block long, ids binary, texts binary, counts binary, leaves binary, paths binary"
 
 
 def send_leaves(docs: DataFrame, tables: list[np.ndarray], length: int) -> DataFrame:
-    """Leaves by group, after each task has resolved its own documents; repeats found so far have no path."""
-    schema = pa.schema([("grp", pa.int32()), *((n, pa.binary()) for n in ("ids", "texts", "counts", "starts", "paths"))])
-
-    def resolve(parts):
-        ids, texts, n, start, path, group = (np.concatenate(x) for x in zip(*parts))
+    """Leaves by group, after each task has resolved its own documents block by block."""
+    def read(part: pa.RecordBatch):
+        path, _, first, prefix = suffixes(*text_bytes(part.column("text")), length)
+        group = tables[0][prefix[0]]
+        for table, value in zip(tables[1:], prefix[1:]):
+            group = np.where(group < 0, table[value], group)
+        return part.column("id").to_numpy(), part.column("hash").to_numpy(), np.diff(first), path, group
+
+    def resolve(block: int, parts):
+        ids, texts, n, path, group = (np.concatenate(x) for x in zip(*parts))
         doc = np.repeat(np.arange(len(ids), dtype=np.int32), n)
         order = np.argsort(path, kind="stable")
         node = np.flatnonzero(np.diff(path[order], prepend=~path[order[:1]]) != 0)
-        sizes = np.diff(np.append(node, len(order)))
         own = ids[doc[order]]
-        repeated = own > np.repeat(np.minimum.reduceat(own, node), sizes)
+        repeated = own > np.repeat(np.minimum.reduceat(own, node), np.diff(np.append(node, len(order))))
         # of the leaves in the first document, one is enough: the others have the same path
         again = np.zeros(len(order), bool)
         again[1:] = doc[order[1:]] == doc[order[:-1]]
         again[node] = False
-        found = np.sort(order[repeated])
-        if len(found):
-            yield _sent(int(group[found[0]]), ids, texts, doc[found], start[found], None)
+        yield {"grp": int(group[0]), "block": block, "ids": narrow(ids), "texts": texts.tobytes(), "counts": narrow(n),
+               "leaves": narrow(np.diff(np.sort(order[repeated]), prepend=0))}
         leaf = np.sort(order[~repeated & ~again])
         leaf = leaf[np.argsort(group[leaf], kind="stable")]
         cuts = np.flatnonzero(np.diff(group[leaf], prepend=-1))
         for a, b in zip(cuts, np.append(cuts[1:], len(leaf))):
             k = leaf[a:b]
-            yield _sent(int(group[k[0]]), ids, texts, doc[k], start[k], path[k])
+            some, counts = np.unique(doc[k], return_counts=True)
+            yield {"grp": int(group[k[0]]), "block": block, "ids": narrow(ids[some]), "counts": narrow(counts),
+                   "leaves": narrow(np.diff(k, prepend=0)), "paths": path[k].tobytes()}
 
     def run(batches):
-        parts, total = [], 0
+        block, parts, total = TaskContext.get().partitionId() << 32, [], 0
         for part in slices(batches, "text"):
-            parts.append(_leaves(part, tables, length))
-            total += len(parts[-1][4])
+            parts.append(read(part))
+            total += len(parts[-1][3])
             if total >= BLOCK_SUFFIXES:
-                for row in resolve(parts):
-                    yield pa.RecordBatch.from_pylist([row], schema)
-                parts, total = [], 0
+                for row in resolve(block, parts):
+                    yield pa.RecordBatch.from_pylist([row], LEAVES)
+                block, parts, total = block + 1, [], 0
         if total:
-            for row in resolve(parts):
-                yield pa.RecordBatch.from_pylist([row], schema)
+            for row in resolve(block, parts):
+                yield pa.RecordBatch.from_pylist([row], LEAVES)
 
-    return docs.mapInArrow(run, SENT)
+    return docs.mapInArrow(run, LEAVES_SQL)
 
 
 def find_repeats(leaves: DataFrame, groups: int) -> DataFrame:
     """Where repeats start, by document: ``id``, ``hash`` and ``starts``, from nodes whose leaves lie in several documents."""
-    def run(batches):
-        runs, starts, paths = [], [], []
-
-        def marked(ids, texts, counts, start):
-            keep = counts > 0
-            ends = offsets_of(counts[keep] * 4).astype(np.int32)
-            column = pa.Array.from_buffers(pa.binary(), int(keep.sum()), [None, pa.py_buffer(ends), pa.py_buffer(start.astype(np.int32).tobytes())])
-            return pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(texts[keep]), column], names=["id", "hash", "starts"])
-
+    def compare(batches):
+        blocks, ids, numbers, paths = [], [], [], []
         for batch in batches:
             for row in batch.to_pylist():
-                ids, texts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["texts"], np.int64)
-                counts, start = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["starts"], np.int32)
                 if row["paths"] is None:
-                    yield marked(ids, texts, counts, start)
+                    yield pa.RecordBatch.from_pylist([row], LEAVES)
                 else:
-                    runs.append((ids, texts, counts))
-                    starts.append(start)
+                    ids.append(np.repeat(widen(row["ids"]), widen(row["counts"])))
+                    numbers.append(np.cumsum(widen(row["leaves"])).astype(np.int32))
                     paths.append(np.frombuffer(row["paths"], np.uint64))
-        if runs:
-            ids, texts, counts = (np.concatenate(x) for x in zip(*runs))
-            start, path = np.concatenate(starts), np.concatenate(paths)
-            del runs, starts, paths
-            order = np.argsort(path)
-            node = np.flatnonzero(np.diff(path[order], prepend=~path[order[:1]]) != 0)
-            own = np.repeat(ids, counts)[order]
-            repeated = np.zeros(len(order), bool)
-            repeated[order] = own > np.repeat(np.minimum.reduceat(own, node), np.diff(np.append(node, len(order))))
-            in_run = np.repeat(np.arange(len(ids)), counts)[repeated]
-            yield marked(ids, texts, np.bincount(in_run, minlength=len(ids)), start[repeated])
-
-    return leaves.repartitionById(groups, F.col("grp")).mapInArrow(run, "id long, hash long, starts binary")
+                    blocks.append((row["block"], len(paths[-1])))
+        if not blocks:
+            return
+        own, path = np.concatenate(ids), np.concatenate(paths)
+        del ids, paths
+        order = np.argsort(path)
+        node = np.flatnonzero(np.diff(path[order], prepend=~path[order[:1]]) != 0)
+        own = own[order]
+        repeated = np.zeros(len(order), bool)
+        repeated[order] = own > np.repeat(np.minimum.reduceat(own, node), np.diff(np.append(node, len(order))))
+        at = 0
+        for (block, n), number in zip(blocks, numbers):
+            found = number[repeated[at:at + n]]
+            at += n
+            if len(found):
+                yield pa.RecordBatch.from_pylist([{"block": block, "leaves": narrow(np.diff(found, prepend=0))}], LEAVES)
+
+    def by_document(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        about = rows[rows["ids"].notna()].iloc[0]
+        ids, first = widen(about["ids"]), offsets_of(widen(about["counts"]))
+        found = np.sort(np.concatenate([np.cumsum(widen(x)) for x in rows["leaves"]]))
+        at = np.searchsorted(found, first)
+        some = np.flatnonzero(np.diff(at))
+        return pd.DataFrame({"id": ids[some], "hash": np.frombuffer(about["texts"], np.int64)[some],
+                             "starts": [(found[at[k]:at[k + 1]] - first[k]).astype(np.int32).tobytes() for k in some]})
+
+    found = leaves.repartitionById(groups, F.col("grp")).mapInArrow(compare, LEAVES_SQL)
+    return found.drop("grp", "paths").groupBy("block").applyInPandas(by_document, "id long, hash long, starts binary")
 
 
 def _keep_first(data, offsets, starts: list, length: int):
