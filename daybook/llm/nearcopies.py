@@ -124,7 +124,8 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     families = connected_components(candidates.select(F.col("first").alias("a"), F.col("lead").alias("b")))
     ranked = candidates.groupBy("first").agg(F.sum("n").alias("n")).join(families.withColumnRenamed("node", "first"), "first")
     hubs = ranked.groupBy("root").agg(F.max(F.struct("n", "first"))["first"].alias("hub"))
-    texts = rows.select("node", "text").join(families, "node").dropDuplicates(["node"]).withColumnRenamed("root", "family")
+    # both sides grow with the data, so neither is broadcast
+    texts = rows.select("node", "text").join(families.hint("merge"), "node").dropDuplicates(["node"]).withColumnRenamed("root", "family")
     members = stored(texts, "members")
     hub_texts = stored(members.join(hubs, F.col("node") == F.col("hub")).select("family", "hub", F.col("text").alias("hub_text")), "hubs")
     compared = stored(_linked_to_hub(members.join(hub_texts, "family")), "compared")

@@ -26,10 +26,10 @@ from daybook.llm.textarrays import fingerprints, mix, offsets_of, ragged_index,
 
 #: Words of the shortest passage that counts as a repeat.
 WINDOW = 13
-#: Suffixes that a worker holds at once: about 200 MB.
-GROUP_SUFFIXES = 4_000_000
+#: Suffixes that a worker holds at once: about 100 MB.
+GROUP_SUFFIXES = 2_000_000
 #: Suffixes that a task resolves among its own documents before passing them on.
-BLOCK_SUFFIXES = 1_500_000
+BLOCK_SUFFIXES = 1_000_000
 #: Prefix lengths in words, and the hash values by which prefixes of one length are told apart.
 PREFIXES = (1, 2, 4)
 PREFIX_VALUES = 4096

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2^64
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
