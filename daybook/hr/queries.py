@@ -197,7 +197,7 @@ def employee_state_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 
 def department_state_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    day = as_of if as_of is not None else t.middle_day(t.department)
+    day = as_of if as_of is not None else t.newest_day(t.department)
     return t.state(t.department, day)
 
 
@@ -404,7 +404,8 @@ def evolve_employee_snapshot(spark: SparkSession, tables_dir: str, seed: int = S
     t = _t(spark, tables_dir)
     spec = t.employee
     newest = t.snapshot(spec).where(F.col("ds") == F.lit(t.newest_day(spec))).select(*spec.business_columns)
-    return evolve_snapshot(newest, spec, generation=1, seed=seed)
+    names = t.snapshot(t.department).select("name").where(F.col("name").isNotNull())
+    return evolve_snapshot(newest, spec, generation=1, seed=seed, categories={"department": names})
 
 
 # ---------------------------------------------------------------- monitoring

@@ -85,14 +85,15 @@ def _pick_category(df: DataFrame, name: str, values: DataFrame, h: Column) -> Da
 
 def evolve_snapshot(df: DataFrame, spec: EntitySpec, generation: int, seed: int,
                     delete_rate: float = 0.03, edit_rate: float = 0.03, insert_rate: float = 0.03,
-                    edit_column_rate: float = 0.3) -> DataFrame:
+                    edit_column_rate: float = 0.3, categories: dict[str, DataFrame] | None = None) -> DataFrame:
     """The next day's table: seeded deletes, edits and inserts at the given rates.
 
     Each key draws one number per generation: below ``delete_rate`` it is
     deleted, below ``delete_rate + edit_rate`` it is edited, where each value
     column is replaced with probability ``edit_column_rate`` (at least one).
     ``insert_rate`` of the table's size is added as new keys. The key column
-    is never edited.
+    is never edited. ``categories`` gives the allowed values of a column, as
+    in :func:`synthesize_table`; new and edited rows take theirs from it.
     """
     key = F.col(spec.key)
     unit = 1 << 20
@@ -103,17 +104,22 @@ def evolve_snapshot(df: DataFrame, spec: EntitySpec, generation: int, seed: int,
              < F.lit(edit_column_rate) for c in spec.value_columns}
     none_picked = ~F.greatest(*[p for p in picks.values()]) if len(picks) > 1 else ~list(picks.values())[0]
     first = spec.value_columns[0]
+    drawn = {}
+    for c, values in (categories or {}).items():
+        kept = _pick_category(kept.withColumn(f"_new_{c}", F.lit(None).cast("string")), f"_new_{c}", values,
+                              F.xxhash64(F.lit(seed), F.lit(c), F.lit("pick"), F.lit(generation), key))
+        drawn[c] = F.col(f"_new_{c}")
     cols = []
     for c in spec.business_columns:
         if c == spec.key:
             cols.append(key.alias(c))
             continue
         edit_this = editing & (picks[c] | (none_picked if c == first else F.lit(False)))
-        new = _value(spec, c, seed, F.xxhash64(key), generation)
+        new = drawn[c] if c in drawn else _value(spec, c, seed, F.xxhash64(key), generation)
         cols.append(F.when(edit_this, new).otherwise(F.col(c)).alias(c))
     evolved = kept.select(*cols)
     n_new = int(round(df.count() * insert_rate))
     if n_new:
-        fresh = synthesize_table(df.sparkSession, spec, n_new, seed, generation=generation + 1)
+        fresh = synthesize_table(df.sparkSession, spec, n_new, seed, categories, generation=generation + 1)
         evolved = evolved.unionByName(fresh)
     return evolved

@@ -94,9 +94,8 @@ def state_before(lake: Lake, spec: EntitySpec, day) -> DataFrame:
     """The live table before ``day``.
 
     When the stored current table (see :mod:`daybook.plans.maintenance`) has
-    merged the newest log day before ``day``, and was written after that log
-    partition (a restated log makes it stale), it is read directly, so a daily
-    load does not rank the entire history; otherwise the state is rebuilt
+    merged every log day before ``day`` as it is now, it is read directly, so a
+    daily load does not rank the entire history; otherwise the state is rebuilt
     from the log partitions before ``day``.
     """
     from daybook.plans.maintenance import current_version_dir, merged_days
@@ -105,9 +104,7 @@ def state_before(lake: Lake, spec: EntitySpec, day) -> DataFrame:
     logged = [x for x in lake.days_in(lake.silver_dir(spec)) if x < d]
     merged = [x for x in merged_days(lake, spec) if x < d]
     if logged and merged and merged[-1] == logged[-1]:
-        stored = current_version_dir(lake, spec, merged[-1])
-        if lake.modified_at(stored) >= lake.modified_at(lake.silver_dir(spec, logged[-1])):
-            return lake.spark.read.schema(spec.log_schema).parquet(stored)
+        return lake.spark.read.schema(spec.log_schema).parquet(current_version_dir(lake, spec, merged[-1]))
     return current_state(lake.read_history(spec, before=d), spec)
 
 

@@ -69,12 +69,14 @@ class Lake:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def modified_at(self, path: str) -> int:
-        """Latest modification time (ms) of the files directly under ``path``; 0 if none."""
+    def written_as(self, path: str) -> str:
+        """The names of the data files directly under ``path``; every write gives new ones."""
         fs, p = self._fs(path)
-        if not fs.exists(p):
-            return 0
-        return max([st.getModificationTime() for st in fs.listStatus(p)] or [0])
+        return " ".join(sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getLen())) if fs.exists(p) else ""
+
+    def make_dir(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.mkdirs(p)
 
     def days_in(self, base: str) -> list[dt.date]:
         """Days present as ``year=/month=/day=`` directories under ``base`` (a listing, no scan)."""

@@ -38,3 +38,10 @@ def test_evolve_keeps_keys_and_is_repeatable(spark):
     assert 100 < changed < 300              # about a tenth edited
     assert one.count() == kept + 100        # five percent inserted
     assert one.select("staff_id").distinct().count() == one.count()
+
+
+def test_evolved_rows_take_their_categories_from_the_list(spark):
+    teams = spark.createDataFrame([("red",), ("blue",)], "name string")
+    table = synthesize_table(spark, SPEC, 400, seed=7, categories={"team": teams})
+    evolved = evolve_snapshot(table, SPEC, generation=1, seed=7, edit_rate=0.5, categories={"team": teams})
+    assert {r["team"] for r in evolved.select("team").distinct().collect()} == {"red", "blue"}

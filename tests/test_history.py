@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.operators.changes import (added_rows, current_state, deleted_rows, modified_rows, snapshot_delta,
                                        stamp_snapshot, union_changes)
 from daybook.operators.history import backfill_history, snapshot_days
-from daybook.plans.ingest import LoadError, bronze_to_silver, rebuild_history_from
+from daybook.plans.ingest import LoadError, bronze_to_silver, rebuild_history_from, snapshots_to_bronze
 from daybook.session import new_work_dir
 from daybook.sources.lake import Lake
 from daybook.spec import ColumnSpec, EntitySpec
@@ -195,3 +195,17 @@ def test_daily_load_uses_the_stored_current_table(lake, snapshot):
         load_bronze(lake, snapshot, d)
         bronze_to_silver(lake, SPEC, day(d))
     assert as_tuples(lake.read_history(SPEC)) == EXPECTED
+
+
+def test_current_table_follows_a_reloaded_day(lake, spark):
+    from daybook.plans.maintenance import materialize_current
+
+    def load(d, value):
+        rows = spark.createDataFrame([("a", value, day(d))], "id string, v long, ds date")
+        snapshots_to_bronze(lake, rows, SPEC, [day(d)])
+        bronze_to_silver(lake, SPEC, day(d))
+        materialize_current(lake, SPEC, [day(d)])
+
+    for d, value in ((1, 1), (2, 1), (2, 9), (3, 9), (4, 1)):     # day 2 is corrected, day 4 changes back
+        load(d, value)
+    assert [(r["ds"][-2:], r["v"]) for r in lake.read_history(SPEC).orderBy("ds").collect()] == [("01", 1), ("02", 9), ("04", 1)]

@@ -96,3 +96,15 @@ def test_lines_before_their_manifest_wait_for_it(spark):
     assert lake.read_history(SPEC).count() == 0
     ingest.process(manifest_envelope(drops.where(F.col("drop_id") == 1)), 1)
     assert {r["staff_id"] for r in lake.read_history(SPEC).collect()} == {"a", "b"}
+
+
+def test_a_second_stream_over_the_same_lake_loses_nothing(spark):
+    drops, lines = tables(spark)
+    work = new_work_dir(spark, "two-streams")
+    lake = Lake(spark, f"{work}/lake")
+    for name, mine in (("first", F.col("drop_id") <= 2), ("second", F.col("drop_id") > 2)):
+        landing = f"{work}/{name}"
+        lines.where(mine).write.parquet(lines_root(landing, SPEC))
+        drops.where(mine).write.parquet(manifests_dir(landing))
+        run_drop_stream(spark, lake, [SPEC], landing, f"{work}/{name}-checkpoint")
+    assert rows(lake.read_history(SPEC)) == rows(expected(spark))
