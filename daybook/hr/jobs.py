@@ -20,13 +20,15 @@ from daybook.operators.changes import ds_text
 from daybook.operators.history import snapshot_days
 from daybook.operators.changes import preview
 from daybook.operators.privacy import pseudonymize
+from daybook.operators.snapshot import line_quarantine
 from daybook.plans import ingest as I
 from daybook.plans import maintenance as M
 from daybook.session import new_work_dir
 from daybook.sources.csvfiles import read_landing_csv, write_landing_csv
 from daybook.sources.lake import Lake
 
-PSEUDONYM_KEY_CONF = "spark.daybook.pseudonymize.key"
+#: Spark hides the values of settings whose names hold "secret".
+PSEUDONYM_KEY_CONF = "spark.daybook.pseudonymize.secret"
 
 
 def _setup(spark: SparkSession, tables_dir: str) -> tuple[HrTables, Lake]:
@@ -68,6 +70,24 @@ def department_landing_to_bronze(spark: SparkSession, tables_dir: str, day=None)
     return _landing_to_bronze(spark, tables_dir, "department", day)
 
 
+def _line_quarantine(spark, tables_dir, entity):
+    t, lake = _setup(spark, tables_dir)
+    spec = t.spec(entity)
+    rows = line_quarantine(t.lines(spec), t.drops, spec)
+    lake.write_quarantine_days(rows, spec)
+    return lake.read_quarantine(spec, rows.schema)
+
+
+def employee_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the employee lines that do not reach the snapshot next to bronze, with the first reason."""
+    return _line_quarantine(spark, tables_dir, "employee")
+
+
+def department_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the department lines that do not reach the snapshot next to bronze, with the first reason."""
+    return _line_quarantine(spark, tables_dir, "department")
+
+
 def _bronze_to_silver(spark, tables_dir, entity, day=None):
     """Land the snapshots up to ``day`` in bronze, log the days before it, then run the daily job."""
     t, lake = _setup(spark, tables_dir)
@@ -181,7 +201,7 @@ def pii_pseudonymized_snapshot(spark: SparkSession, tables_dir: str, day=None, s
     """A day's employee snapshot with personal columns replaced by keyed tokens.
 
     The key is ``secret``, else the session setting
-    ``spark.daybook.pseudonymize.key``; when neither is given a random key is
+    ``spark.daybook.pseudonymize.secret``; when neither is given a random key is
     created and kept in the session, so tokens are stable within it.
     """
     t = HrTables(spark, tables_dir)

@@ -52,18 +52,6 @@ def employee_extract_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select("drop_id", "line_no", "ds", *spec.business_columns, "bad_columns")
 
 
-def employee_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee lines that do not reach the snapshot, with the first reason."""
-    t = _t(spark, tables_dir)
-    return line_quarantine(t.lines(t.employee), t.drops, t.employee)
-
-
-def department_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Department lines that do not reach the snapshot, with the first reason."""
-    t = _t(spark, tables_dir)
-    return line_quarantine(t.lines(t.department), t.drops, t.department)
-
-
 def employee_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on several valid lines of one day, split into repeats and conflicts."""
     t = _t(spark, tables_dir)

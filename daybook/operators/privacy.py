@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.spec import EntitySpec
@@ -17,10 +17,17 @@ from daybook.spec import EntitySpec
 _BLOCK = 64  # SHA-256 block size in bytes
 
 
-def _pads(secret: bytes) -> tuple[bytearray, bytearray]:
+def _pads(secret: bytes) -> tuple[Column, Column]:
+    """The inner-padded and outer-padded key.
+
+    Both are looked up in a table of one row, so that neither ``explain()`` nor
+    an event log shows the key, as it would a literal.
+    """
     key = hashlib.sha256(secret).digest() if len(secret) > _BLOCK else secret
     key = key.ljust(_BLOCK, b"\0")
-    return bytearray(b ^ 0x36 for b in key), bytearray(b ^ 0x5C for b in key)
+    pads = SparkSession.active().createDataFrame(
+        [(bytearray(b ^ 0x36 for b in key), bytearray(b ^ 0x5C for b in key))], "inner_pad binary, outer_pad binary")
+    return pads.select("inner_pad").scalar(), pads.select("outer_pad").scalar()
 
 
 def keyed_token(text: Column, secret: bytes) -> Column:
@@ -31,8 +38,8 @@ def keyed_token(text: Column, secret: bytes) -> Column:
     key and that digest.
     """
     ipad, opad = _pads(secret)
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(text, "UTF-8")), 256))
-    return F.when(text.isNotNull(), F.sha2(F.concat(F.lit(opad), inner), 256))
+    inner = F.unhex(F.sha2(F.concat(ipad, F.encode(text, "UTF-8")), 256))
+    return F.when(text.isNotNull(), F.sha2(F.concat(opad, inner), 256))
 
 
 def pseudonymize(df: DataFrame, spec: EntitySpec, secret: bytes) -> DataFrame:

@@ -204,6 +204,18 @@ class Lake:
     def write_quarantine(self, rows: DataFrame, spec: EntitySpec, day) -> None:
         self.write_day(rows, self.quarantine_dir(spec, day))
 
+    def write_quarantine_days(self, rows: DataFrame, spec: EntitySpec) -> None:
+        """Replace the quarantine partitions of all days that ``rows`` cover."""
+        (_rebalanced(_with_day_parts(rows)).write.partitionBy(*_PARTS).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.quarantine_dir(spec)))
+
+    def read_quarantine(self, spec: EntitySpec, schema) -> DataFrame:
+        """All rejected lines of an entity, those without a day included."""
+        base = self.quarantine_dir(spec)
+        if not self.exists(base):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(_with_parts(schema)).parquet(base).drop(*_PARTS)
+
     # gold
     def write_gold(self, df: DataFrame, domain: str, product: str) -> None:
         df.write.mode("overwrite").parquet(self.gold_dir(domain, product))

@@ -53,6 +53,17 @@ def test_keyed_token_is_hmac_sha256(spark):
     assert df.select(keyed_token(df["t"], secret * 10)).count() == len(ROWS)
 
 
+def test_plans_do_not_show_the_key(spark):
+    secret = b"made-up key for the test"
+    df = spark.createDataFrame(ROWS, SPEC.schema)
+    out = pseudonymize(df, SPEC, secret)
+    out.collect()
+    plan = out._jdf.queryExecution().toString().upper()
+    for pad in (0x36, 0x5C):
+        assert bytes(b ^ pad for b in secret).hex().upper() not in plan
+    assert "MADE-UP KEY" not in plan and "INNER_PAD" in plan
+
+
 def test_pseudonymize_only_personal_columns(spark):
     df = spark.createDataFrame(ROWS, SPEC.schema)
     out = {r["staff_id"]: r for r in pseudonymize(df, SPEC, b"k").collect()}
