@@ -64,7 +64,11 @@ def softplus(z: np.ndarray) -> np.ndarray:
 
 def telling(word: np.ndarray, doc: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The buckets found in a clearly larger share of toxic documents than of others, best first."""
-    pair = np.unique(doc.astype(np.int64) * BUCKETS + word)
+    pair = doc.astype(np.int64)  # worked on in place: there are as many as words in the sample
+    pair *= BUCKETS
+    pair += word
+    pair.sort()
+    pair = pair[np.concatenate([pair[:1] >= 0, pair[1:] != pair[:-1]])]
     toxic = y[pair // BUCKETS] == 1
     n, m = max(int((y == 1).sum()), 1), max(int((y == 0).sum()), 1)
     a, b = (np.bincount(pair[k] % BUCKETS, minlength=BUCKETS) for k in (toxic, ~toxic))
@@ -95,17 +99,18 @@ def fit(texts: DataFrame, steps: int = 250, rate: float = 0.1, penalty: float =
     y, weight = found["y"].to_numpy(), found["weight"].to_numpy()
     if not len(y) or not y.any():
         return SentenceModel(-12.0, weights)
-    flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks]).to_numpy().astype(np.int64)
+    flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks]).to_numpy()
     sizes = np.concatenate([c.value_lengths().to_numpy() for c in found["lengths"].chunks])
-    doc = np.repeat(np.arange(len(y)), sizes)  # of each sentence
+    doc = np.repeat(np.arange(len(y), dtype=np.int32), sizes)  # of each sentence
     first = np.concatenate([[0], np.cumsum(sizes)])
     lengths, word = flat("lengths") * (1 + len(STEMS)), flat("buckets")
-    sentence = np.repeat(np.arange(len(doc)), lengths)  # of each word
+    del found
+    sentence = np.repeat(np.arange(len(doc), dtype=np.int32), lengths)  # of each word
     used = telling(word, doc[sentence], y)
-    number = np.full(BUCKETS, -1)
+    number = np.full(BUCKETS, -1, np.int32)
     number[used] = np.arange(len(used))
     taken = number[word] >= 0
-    word, sentence = number[word[taken]], sentence[taken]
+    word, sentence = number[word[taken]].astype(np.int64), sentence[taken].astype(np.int64)
 
     weight = weight / weight.sum()
     parameter, bias_at = np.zeros(len(used) + 1), len(used)
