@@ -7,8 +7,8 @@
 3. Each family has a hub, the node that shares most bands with others. All others
    are compared with the hub exactly; most of a large family ends here.
 4. What isn't linked to its hub is compared with the rest of its family, which is
-   dealt out in chunks. Signatures rule out pairs that are far apart; all others are
-   compared exactly.
+   dealt out in blocks of bounded size. Signatures rule out pairs that are far apart;
+   others are compared exactly unless they are known to be connected.
 5. Connected links form the classes.
 """
 
@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
 #: A pair with an overlap of 0.8 shares one of 21 bands of 6 entries with a chance of 0.998.
 BAND_ROWS, BANDS = 6, 21
-#: Texts of one family that a task compares others with at once.
-CHUNK = 4000
+#: Texts of one family in a block; a task compares two blocks.
+BLOCK = 2000
 #: Pairs whose signatures agree on less than this share are not compared: 4 standard deviations below 0.8.
 LEAST_AGREEMENT = 0.65
 
@@ -84,28 +84,41 @@ def _linked_to_hub(members: DataFrame) -> DataFrame:
 
 
 def _compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """Links of the texts of one chunk that aren't linked to the hub: to a text that is, or to each other."""
+    """Links between the texts of two blocks of a family, or within one; enough of them to connect what is near."""
     prints, counts, first, bags = _bags(pa.array(frame["text"], pa.large_string()))
     sign = (signatures(prints, counts, first, BANDS * BAND_ROWS).view(np.uint64) >> np.uint64(20)).astype(np.uint32)
-    linked, node, hub = frame["linked"].to_numpy(bool), frame["node"].to_numpy(), frame["hub"].iloc[0]
-    members, found = np.flatnonzero(linked), []
-    loose = np.flatnonzero(~linked)
+    node, block = frame["node"].to_numpy(), frame["block"].to_numpy()
+    _, one, other = key
+    left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
+    # texts already known to be connected share a number, as all that are linked to the hub do
+    group = np.where(frame["linked"].to_numpy(bool), -1, np.arange(len(frame)))
 
     def near(k: int, others: np.ndarray):
         agree = (sign[others] == sign[k]).mean(axis=1)
         best = np.argsort(-agree, kind="stable")
-        return (others[i] for i in best[agree[best] >= LEAST_AGREEMENT])
-
-    for n, k in enumerate(loose):
-        if any(overlap(bags[k], bags[i]) >= LEAST_OVERLAP for i in near(k, members)):
-            found.append((node[k], hub))
-        if key[1] == 0:  # texts without a hub meet in every chunk; the first one compares them
-            found += [(node[k], node[i]) for i in _first_links(bags, k, near(k, loose[:n]))]
+        return others[best[agree[best] >= LEAST_AGREEMENT]]
+
+    found = []
+    for n, k in enumerate(left):
+        for i in near(k, left[:n] if one == other else right):
+            if group[i] != group[k] and overlap(bags[k], bags[i]) >= LEAST_OVERLAP:
+                found.append((node[k], node[i]))
+                group[group == group[k]] = group[i]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _first_links(bags, k: int, others):
-    return [i for i in others if overlap(bags[k], bags[i]) >= LEAST_OVERLAP]
+def _in_blocks(compared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Texts of families with ``loose`` ones, copied to every pair of blocks (``one``, ``other``) they are compared in.
+
+    Loose texts fill the first blocks of a family, those linked to the hub the
+    rest. Every pair of blocks meets but those of linked texts only.
+    """
+    blocks = sizes.select("family", F.ceil(F.col("loose") / BLOCK).cast("int").alias("l"), F.ceil(F.col("members") / BLOCK).cast("int").alias("m"))
+    rows = compared.join(blocks, "family").withColumn("block", F.when(
+        F.col("linked"), F.col("l") + F.pmod(F.xxhash64("node"), F.col("m"))).otherwise(F.pmod(F.xxhash64("node"), F.col("l"))).cast("int"))
+    met = F.explode(F.sequence(F.lit(0), F.when(F.col("linked"), F.col("l")).otherwise(F.col("l") + F.col("m")) - 1))
+    return rows.withColumn("met", met).select(
+        "family", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "block", "node", "text", "linked")
 
 
 def _node(id_col: str, text_col: str):
@@ -131,10 +144,8 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     compared = stored(_linked_to_hub(members.join(hub_texts, "family")), "compared")
 
     sizes = stored(compared.groupBy("family").agg(F.count_if("linked").alias("members"), F.count_if(~F.col("linked")).alias("loose"))
-                   .where("loose > 0").select("family", F.ceil(F.col("members") / CHUNK).cast("int").alias("chunks")), "sizes")
-    dealt = compared.join(sizes, "family").withColumn("chunk", F.explode(F.when(
-        F.col("linked"), F.array(F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))).otherwise(F.sequence(F.lit(0), F.col("chunks") - 1))))
-    found = dealt.groupBy("family", "chunk").applyInPandas(_compare, "a long, b long")
+                   .where("loose > 0"), "sizes")
+    found = _in_blocks(compared, sizes).groupBy("family", "one", "other").applyInPandas(_compare, "a long, b long")
     classes = connected_components(found.unionAll(compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))))
 
     top = nodes.join(classes, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("class"))

@@ -90,6 +90,18 @@ def test_near_copies_form_classes(docs):
     assert {r["doc_id"] for r in nearcopies.without_near_copies(docs).collect()} >= {20, 43, 5, 46}
 
 
+def test_near_copies_chain_across_blocks(spark, monkeypatch):
+    """Each made-up text is near the next one only, so most links lie outside the hub's reach and between blocks."""
+    monkeypatch.setattr(nearcopies, "BLOCK", 3)
+    words, rows = prose(60, 120).split(), []
+    for k in range(14):
+        words[8 * k + 4] = words[8 * k + 9] = f"new{k}"
+        rows.append((100 + k, " ".join(words)))
+    rows += [(200, prose(61, 120)), (201, prose(61, 120) + " end")]
+    found = {r["doc_id"]: (r["class_id"], r["class_size"]) for r in nearcopies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**{100 + k: (100, 14) for k in range(14)}, 200: (200, 2), 201: (200, 2)}
+
+
 def test_vectors_link_as_in_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(6, 32))
