@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm import bpe, chat, exact, language, nearcopies, packing, quality, repeats, toxicity, vectors
+from daybook.llm import bpe, chat, components, exact, language, nearcopies, packing, quality, repeats, toxicity, vectors
 from daybook.llm.samples import labelled_texts
 
 WORDS = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu", "ha", "ki", "lo") for b in ("ran", "sel", "tim", "von", "wux")]
@@ -90,6 +90,17 @@ def test_near_copies_form_classes(docs):
     assert {r["doc_id"] for r in nearcopies.without_near_copies(docs).collect()} >= {20, 43, 5, 46}
 
 
+@pytest.mark.parametrize("few", [0, 3, 100])
+def test_components_in_rounds_and_at_once(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_EDGES", few)
+    chain, star = [(n, n + 1) for n in range(8)], [(n, 20) for n in range(21, 26)]
+    edges = spark.createDataFrame([*chain, *star, (20, 21), (30, 30)], "a long, b long")
+    groups = {}
+    for r in components.connected_components(edges).collect():
+        groups.setdefault(r["root"], set()).add(r["node"])
+    assert sorted(map(sorted, groups.values())) == [list(range(9)), list(range(20, 26))]
+
+
 def test_near_copies_chain_across_blocks(spark, monkeypatch):
     """Each made-up text is near the next one only, so most links lie outside the hub's reach and between blocks."""
     monkeypatch.setattr(nearcopies, "BLOCK", 3)
