@@ -30,7 +30,7 @@ LEAST_OVERLAP = 0.8
 #: A pair with an overlap of 0.8 shares one of 21 bands of 6 entries with a chance of 0.998.
 BAND_ROWS, BANDS = 6, 21
 #: Texts of one family in a block; a task compares two blocks.
-BLOCK = 2000
+BLOCK = 500
 #: Pairs whose signatures agree on less than this share are not compared: 4 standard deviations below 0.8.
 LEAST_AGREEMENT = 0.65
 
