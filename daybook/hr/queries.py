@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from daybook.functions.compare import changed_columns
 from daybook.hr.tables import HrTables
 from daybook.operators import history as H
+from daybook.operators import movements as M
 from daybook.operators import quality as Q
 from daybook.operators import reports as R
 from daybook.operators.changes import (added_rows, change_kind, current_state, deleted_rows,
@@ -411,3 +412,30 @@ def employee_tenure_by_department(spark: SparkSession, tables_dir: str, as_of=No
     t = _t(spark, tables_dir)
     day = as_of if as_of is not None else t.newest_day(t.employee)
     return R.tenure_by_group(t.state(t.employee, day), "department", "hire_date", day)
+
+
+# ---------------------------------------------------------------- day over day
+def payroll_bridge_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each department's salary total changed: joiners, leavers, transfers and adjusted salaries."""
+    t = _t(spark, tables_dir)
+    return M.measure_bridge(t.snapshot(t.employee), t.days(t.employee), t.employee.key, "department", "salary")
+
+
+def employee_salary_band_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an employee stayed in one salary quartile of one department."""
+    t = _t(spark, tables_dir)
+    return M.quartile_history(t.snapshot(t.employee), t.days(t.employee), t.employee.key, "department", "salary")
+
+
+def snapshot_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far nulls and the mix of values of each column moved since the last snapshot, to catch broken extracts."""
+    t = _t(spark, tables_dir)
+    return M.drift_of_entities([(t.snapshot(s), s) for s in (t.employee, t.department)])
+
+
+def extract_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether all announced files of an extract day arrived whole, so that other days can be held back."""
+    t = _t(spark, tables_dir)
+    employees, departments = (Q.day_completeness(t.lines(s), t.drops, t.table("drop_controls"), s)
+                              for s in (t.employee, t.department))
+    return employees.unionByName(departments)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.typing import fails_to_type, typed_column
-from daybook.sources.extracts import header_report
+from daybook.sources.extracts import header_ok, header_report
 from daybook.spec import EntitySpec
 
 
@@ -125,3 +125,34 @@ def drop_quality(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> DataFr
         F.coalesce("bad_values", zero).cast("bigint").alias("bad_values"),
         (F.coalesce("lines", zero) - F.coalesce("_tuples", zero)).cast("bigint").alias("repeated_lines"),
         F.coalesce("conflicting_keys", zero).cast("bigint").alias("conflicting_keys"))
+
+
+def day_completeness(lines: DataFrame, drops: DataFrame, controls: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Per extract day of an entity: whether every announced file arrived whole.
+
+    A day expects the files delivered for it and those that their control
+    records announce. A file is missing if no accepted drop brought it, and
+    truncated if each that did has fewer lines or bytes than were sent. Only
+    the count of lines per drop is taken from the lines.
+    """
+    mine = drops.where(F.col("entity") == spec.name).withColumn(
+        "_accepted", F.coalesce(header_ok(spec), F.lit(False)))
+    received = lines.groupBy("drop_id").agg(F.count(F.lit(1)).alias("_lines"))
+    checked = (controls.join(mine.select("drop_id").distinct(), "drop_id", "left_semi").join(received, "drop_id", "left"))
+    short = ((F.col("sent_lines") > F.coalesce("_lines", F.lit(0))) | (F.col("sent_bytes") > F.col("received_bytes")))
+    cut = checked.groupBy("drop_id").agg(F.max(F.coalesce(short, F.lit(False))).alias("_cut"))
+    delivered = mine.join(cut, "drop_id", "left").select(
+        "ds", F.col("file_name").alias("_file"), "_accepted",
+        (F.col("_accepted") & ~F.coalesce("_cut", F.lit(False))).alias("_whole"))
+    announced = (mine.select("drop_id", "ds").join(controls, "drop_id")
+                 .select("ds", F.explode("export_files").alias("_file"))
+                 .select("ds", "_file", F.lit(False).alias("_accepted"), F.lit(False).alias("_whole")))
+    files = delivered.unionByName(announced).groupBy("ds", "_file").agg(
+        F.max("_accepted").alias("_accepted"), F.max("_whole").alias("_whole"))
+    # collect_list skips nulls; a day has as many names as files
+    names = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("_file"))))
+    return (files.groupBy("ds").agg(
+        F.count("_file").alias("expected_files"), names(~F.col("_accepted")).alias("missing_files"),
+        names(F.col("_accepted") & ~F.col("_whole")).alias("truncated_files"))
+        .select(F.lit(spec.name).alias("entity"), "*",
+                ((F.size("missing_files") == 0) & (F.size("truncated_files") == 0)).alias("complete")))
