@@ -29,8 +29,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from daybook.llm.textarrays import fingerprints, offsets_of, ragged_index, slices, text_bytes, to_strings
 
-#: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 3_000_000
+#: Bytes of memory for the pieces a worker remembers; beyond them it starts afresh.
+REMEMBERED_BYTES = 24 << 20
+
+#: Pairs of tokens whose compatibility a worker remembers (about 150 bytes each).
+REMEMBERED_PAIRS = 1 << 17
+
+#: Bytes of text encoded at once; a longer text is encoded alone.
+ENCODED_BYTES = 1 << 20
 
 LETTER, NUMBER, SIGN, SPACE = 1, 2, 3, 4
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -47,16 +53,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def _read(path: str) -> tuple[dict, dict[int, bytes], dict[str, int]]:
+    """The file's content, the bytes of each token, and the ids of added tokens."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    letters = byte_letters()
+    tokens = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+    return spec, tokens, {t["content"]: t["id"] for t in spec["added_tokens"]}
+
+
+class TokenBytes:
+    """The offset table for decoding: token i is ``pool[at[i] : at[i + 1]]``."""
+
+    def __init__(self, tokens: dict[int, bytes], added: dict[str, int]):
+        every = tokens | {i: t.encode() for t, i in added.items()}
+        size = max(every) + 1
+        self.at = offsets_of(np.array([len(every.get(i, b"")) for i in range(size)]))
+        self.pool = np.frombuffer(b"".join(every.get(i, b"") for i in range(size)), np.uint8)
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    return TokenBytes(*_read(path)[1:])
+
+
 class Vocabulary:
     """Tokens, merges and added tokens of a byte-level ``tokenizer.json``."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        letters = byte_letters()
+        spec, tokens, self.added = _read(path)
         ids = spec["model"]["vocab"]
-        self.tokens = {i: bytes(letters[c] for c in t) for t, i in ids.items()}
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes = TokenBytes(tokens, self.added)
         self.rank: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
@@ -67,15 +94,10 @@ class Vocabulary:
             if whole not in self.rank:
                 self.rank[whole], self.parts[whole] = rank, (a, b)
         self.automaton = ahocorasick.Automaton()
-        for i, t in self.tokens.items():
+        for i, t in tokens.items():
             self.automaton.add_word(t.decode("latin-1"), (len(t), i))
         self.automaton.make_automaton()
-        # offset table for decoding: token i is pool[at[i] : at[i + 1]]
-        every = self.tokens | {i: t.encode() for t, i in self.added.items()}
-        size = max(every) + 1
-        self.at = offsets_of(np.array([len(every.get(i, b"")) for i in range(size)]))
-        self.pool = np.frombuffer(b"".join(every.get(i, b"") for i in range(size)), np.uint8)
-        self.compatible = lru_cache(maxsize=1 << 20)(self._compatible)
+        self.compatible = lru_cache(maxsize=REMEMBERED_PAIRS)(self._compatible)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves ``left`` and ``right`` side by side.
@@ -237,7 +259,7 @@ class BatchEncoder:
         """The ids of all texts in a row, and where each text starts."""
         starts, first = pieces(data, offsets, list(self.added))
         code, distinct = pd.factorize(fingerprints(data, starts[:-1], starts[1:]))
-        if len(self.known) > REMEMBERED_PIECES:
+        if self.known.nbytes + self.slot.nbytes + self.at.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self.forget()
         place = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
@@ -261,7 +283,7 @@ def encoder(path: str) -> BatchEncoder:
     return BatchEncoder(v.encode_piece, v.added)
 
 
-def decode(v: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def decode(v: TokenBytes, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Texts of runs of ids, by looking up each token's bytes in the offset table.
 
     Bytes that are no valid UTF-8 become replacement characters; ids outside
@@ -282,26 +304,34 @@ def decode(v: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return to_strings(data, ends)
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str | None = None, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary_path: str | None = None, text_col: str = "text", ids_col: str = "ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """Replace the text column by the ids of its tokens (array of int).
 
     Gives the ids that merging by rank gives; strings of added tokens in a text
     count as those tokens. A null or empty text has an empty array. All other
     columns stay; one already named ``ids_col`` is replaced.
+
+    With ``decoded_col``, the ids are decoded again in the same step, so each
+    task keeps a single worker; a column of that name is replaced.
     """
     path = vocabulary_path or default_vocabulary()
-    kept = [c for c in docs.columns if c not in (text_col, ids_col)]
+    new = [ids_col] if decoded_col is None else [ids_col, decoded_col]
+    kept = [c for c in docs.columns if c not in (text_col, *new)]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias(ids_col))
 
     def run(batches):
         enc = encoder(path)
-        for part in slices(batches, ids_col):
+        for part in slices(batches, ids_col, ENCODED_BYTES):
             ids, at = enc.encode(*text_bytes(part.column(ids_col)))
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))],
-                names=part.schema.names)
+            out = [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))]
+            if decoded_col is not None:
+                out.append(decode(vocabulary(path).bytes, ids, at).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays(out, names=[*kept, *new])
 
     schema = StructType([*rows.schema.fields[:-1], StructField(ids_col, ArrayType(IntegerType(), True))])
+    if decoded_col is not None:
+        schema = schema.add(decoded_col, StringType())
     return rows.mapInArrow(run, schema)
 
 
@@ -316,7 +346,7 @@ def decode_ids(rows: DataFrame, vocabulary_path: str | None = None, ids_col: str
     where = kept.index(ids_col)
 
     def run(batches):
-        v = vocabulary(path)
+        v = token_bytes(path)
         for part in batches:
             column = part.column(where)
             lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -330,7 +360,7 @@ def decode_ids(rows: DataFrame, vocabulary_path: str | None = None, ids_col: str
 def token_round_trip(spark, tables_dir: str) -> DataFrame:
     """Encodes every document and decodes its ids again; digests of both show whether anything was lost."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs)).select(
+    return encode_texts(docs, decoded_col="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

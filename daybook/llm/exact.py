@@ -121,13 +121,13 @@ def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All columns stay as they are. Rows the filter shows to be alone aren't
     shuffled; of the others, each task first keeps its own best row per group.
     """
-    names = docs.columns
-    rows = docs.select(F.struct(F.col(f"`{id_col}`").alias("id"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc")).alias("row"),
+    rows = docs.select(F.struct(F.col(f"`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("row")).alias("place"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        digest(F.col(f"`{text_col}`")).alias("digest"))
     found = repeat_filter(stored(rows.select("digest"), "digests"), "digest")
     looked = rows.withColumn("repeated", maybe_repeated(rows, "digest", found))
-    best = looked.where("repeated").groupBy("digest").agg(F.max("row").alias("row"))
-    return looked.where("not repeated").select("row.doc.*").unionByName(best.select("row.doc.*"))
+    best = looked.where("repeated").groupBy("digest").agg(F.max_by("doc", "place").alias("doc"))
+    return looked.where("not repeated").select("doc.*").unionByName(best.select("doc.*"))
 
 
 def exact_copies_of_documents(spark, tables_dir: str) -> DataFrame:

@@ -39,11 +39,13 @@ def test_tokens_match_the_library_and_decode_to_the_text(docs):
         text = row["before"] or ""
         assert row["ids"] == library.encode(text, add_special_tokens=False).ids
         assert row["text"] == text and row["n_words"] == "x"
+    again = bpe.encode_texts(docs.withColumn("before", F.col("text")), decoded_col="text")
+    assert all(r["text"] == (r["before"] or "") for r in again.collect())
 
 
 def test_ids_that_cut_a_character_decode_to_a_replacement(spark):
-    v = bpe.vocabulary(bpe.default_vocabulary())
-    half = next(i for i, t in v.tokens.items() if t == b"\xc3")
+    v = bpe.token_bytes(bpe.default_vocabulary())
+    half = next(i for i in range(len(v.at) - 1) if v.pool[v.at[i]:v.at[i + 1]].tobytes() == b"\xc3")
     assert [r["text"] for r in bpe.decode_ids(spark.createDataFrame([([half],), (None,)], "ids array<int>")).collect()] == ["�", ""]
 
 
@@ -60,6 +62,8 @@ def test_exact_copies_keep_the_largest_id(docs):
         assert r["group_size"] == len(ids) and (-1 if r["keep_id"] is None else r["keep_id"]) == max(ids)
     left = exact.without_exact_copies(docs)
     assert left.columns == docs.columns and left.count() == len(groups)
+    notes = docs.withColumn("notes", F.create_map(F.lit("n"), F.col("n_words")))  # maps have no order
+    assert exact.without_exact_copies(notes).count() == len(groups)
 
 
 def test_repeated_passages_go_from_all_but_the_first(docs):
