@@ -113,9 +113,18 @@ class Numbering:
 
 
 def number_by_frequency(table: DataFrame, most: int) -> Numbering:
-    """The numbering of a table's fingerprints (``print``) by their count ``n``; at most ``most`` reach the driver."""
-    top = table.select("print", "n").orderBy(F.desc("n"), "print").limit(most + 1).toPandas()
-    return Numbering(top["print"].to_numpy(np.int64)[:most].view(np.uint64), len(top) <= most)
+    """The numbering of a table's fingerprints (``print``) by their count ``n``.
+
+    A histogram of the counts tells how rare they may be for ``most`` of them
+    at the utmost to reach the driver.
+    """
+    steps = F.floor(F.log2("n") * 32)
+    sizes = table.groupBy(steps.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    fitting = np.cumsum([r["n"] for r in sizes], dtype=np.int64) <= most
+    listed = [r["step"] for r, fits in zip(sizes, fitting) if fits]
+    top = table.where(steps >= (listed[-1] if listed else 1 << 30)).select("print", "n").toArrow()
+    prints, n = (top.column(c).to_numpy() for c in ("print", "n"))
+    return Numbering(prints[np.lexsort((prints, -n))].view(np.uint64), bool(fitting.all()))
 
 
 def pair_prints(left: np.ndarray, right: np.ndarray) -> np.ndarray:
