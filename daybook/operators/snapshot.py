@@ -61,7 +61,8 @@ def duplicate_keys(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> Data
 def line_quarantine(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> DataFrame:
     """Every delivered line that does not reach the clean snapshot, with the first reason.
 
-    Reasons in order: ``bad_header`` (its drop is not accepted), ``null_key``,
+    Reasons in order: ``bad_header`` (its drop is not accepted), ``malformed``
+    (a record of a file with too few or too many fields), ``null_key``,
     ``bad_<column>`` for each typed column in declared order, and
     ``conflicting_key``. Identical repeats of a valid line are not set aside.
     """
@@ -73,7 +74,10 @@ def line_quarantine(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> Dat
     conflicts = (key_versions(typed.where(F.col("_accepted") & F.col("valid")), spec)
                  .where("conflicting").select("ds", spec.key, F.lit(True).alias("_conflicting")))
     flagged = typed.join(conflicts, ["ds", spec.key], "left")
-    reason = F.when(~F.col("_accepted"), F.lit("bad_header")).when(F.col(spec.key).isNull(), F.lit("null_key"))
+    reason = F.when(~F.col("_accepted"), F.lit("bad_header"))
+    if "malformed" in typed.columns:
+        reason = reason.when(F.col("malformed"), F.lit("malformed"))
+    reason = reason.when(F.col(spec.key).isNull(), F.lit("null_key"))
     for c in spec.columns:
         if c.lake_type != "string":
             reason = reason.when(F.array_contains("bad_columns", c.name), F.lit(f"bad_{c.name}"))

@@ -146,3 +146,10 @@ def rebuild_history_from(lake: Lake, snapshot: DataFrame, accepted: DataFrame, s
     day_list = [r[0] for r in days.where(F.col("ds") >= F.lit(d)).select("ds").collect()]
     lake.write_history(log, spec, day_list, since=d)
     return lake.read_history(spec, since=d)
+
+
+def restate_from_bronze(lake: Lake, spec: EntitySpec, first: dt.date) -> None:
+    """Append to the log or restate it from ``first`` on, with every bronze day from then on."""
+    days = [d for d in lake.days_in(lake.bronze_dir(spec)) if d >= first]
+    snapshot = bronze_as_snapshot(lake.read_bronze_days(spec, since=first), spec)
+    rebuild_history_from(lake, snapshot, lake.spark.createDataFrame([(d,) for d in days], "ds date"), spec, first)

@@ -30,6 +30,9 @@ _READ_ONLY = {
     "nullValue": "\u0000",
 }
 
+#: Reading any file record by record: the header counts as one, and no record stops the read.
+RECORDS = _READ_ONLY | {"header": "false", "mode": "PERMISSIVE", "columnPruning": "false"}
+
 _WRITE_ONLY = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

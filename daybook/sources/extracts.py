@@ -76,6 +76,7 @@ def typed_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     Output: ``drop_id, line_no, ds``, the typed business columns under their
     lake names in declared order, ``bad_columns`` (declared order, columns whose
     non-null text failed to type) and ``valid`` (key present, nothing failed).
+    Lines read from files carry ``malformed`` along; such a line isn't valid.
     """
     typed = []
     bad = []
@@ -89,8 +90,11 @@ def typed_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     valid = key_present
     for _, cond in bad:
         valid = valid & ~cond
+    malformed = [c for c in ("malformed",) if c in lines.columns]
+    for c in malformed:
+        valid = valid & ~F.col(c)
     return lines.select("drop_id", "line_no", "ds", *typed,
-                        names_where(bad).alias("bad_columns"), valid.alias("valid"))
+                        names_where(bad).alias("bad_columns"), valid.alias("valid"), *malformed)
 
 
 def lines_of_accepted_drops(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> DataFrame:
