@@ -23,6 +23,7 @@ from daybook.operators.privacy import pseudonymize
 from daybook.operators.snapshot import line_quarantine
 from daybook.plans import ingest as I
 from daybook.plans import maintenance as M
+from daybook.plans.overruns import overrun_periods
 from daybook.session import new_work_dir
 from daybook.sources.csvfiles import read_landing_csv, write_landing_csv
 from daybook.sources.lake import Lake
@@ -123,8 +124,8 @@ def load_day_by_day(t: HrTables, lake: Lake, spec) -> DataFrame:
 def employee_late_day_rebuild(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Restate the employee log from a day whose extract landed after later days were loaded.
 
-    The log first holds the days whose accepted drops landed before that
-    day's drop; the late day then lands and the log is restated from it on.
+    The log first holds all earlier days, and the later ones whose accepted
+    drops landed before that day's; then it is restated from that day on.
     """
     t, lake = _setup(spark, tables_dir)
     spec = t.employee
@@ -133,7 +134,7 @@ def employee_late_day_rebuild(spark: SparkSession, tables_dir: str, day=None) ->
         d = t.newest_day(spec)
     accepted = t.accepted(spec)
     landed = accepted.where(F.col("ds") == F.lit(d)).agg(F.min("landed_at")).first()[0]
-    before = accepted.where((F.col("landed_at") < F.lit(landed)) & (F.col("ds") != F.lit(d)))
+    before = accepted.where((F.col("ds") < F.lit(d)) | ((F.col("landed_at") < F.lit(landed)) & (F.col("ds") > F.lit(d))))
     snap = t.snapshot(spec)
     if before.limit(1).count():
         known = before.select("ds").distinct()
@@ -169,6 +170,24 @@ def erase_departed_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.erase_departed_pii(lake, spec)
 
 
+def erase_departed_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bronze, then strip personal data of people who left from all of its snapshots."""
+    t, lake = _setup(spark, tables_dir)
+    spec = t.employee
+    I.snapshots_to_bronze(lake, t.snapshot(spec), spec, t.snapshot_day_list(spec))
+    return M.erase_departed_from_bronze(lake, spec)
+
+
+def budget_overrun_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both change logs, offer them as SQL views, and report from these when salaries exceeded budgets."""
+    t, lake = _setup(spark, tables_dir)
+    for spec in (t.employee, t.department):
+        _backfill(t, lake, spec)
+    lake.register_views([t.employee, t.department])
+    days = t.snapshot_day_list(t.employee) + t.snapshot_day_list(t.department)
+    return overrun_periods(spark, min(days), max(days))
+
+
 def materialize_employee_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log, then merge it day by day into the stored current employee table."""
     t, lake = _setup(spark, tables_dir)

@@ -24,6 +24,7 @@ from daybook.operators import quality as Q
 from daybook.operators import reports as R
 from daybook.operators.changes import (added_rows, change_kind, current_state, deleted_rows,
                                        modified_rows, stamp_snapshot)
+from daybook.operators.lateness import late_day_impact
 from daybook.operators.snapshot import duplicate_keys, line_quarantine
 from daybook.sources.extracts import header_report, lines_of_accepted_drops, typed_lines
 
@@ -433,6 +434,13 @@ def snapshot_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.drift_of_entities([(t.snapshot(s), s) for s in (t.employee, t.department)])
 
 
+def late_landing_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each late or corrected extract day changed in the log of the days after it."""
+    t = _t(spark, tables_dir)
+    parts = [late_day_impact(t.lines(s), t.drops, s) for s in (t.employee, t.department)]
+    return parts[0].unionByName(parts[1])
+
+
 def extract_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether all announced files of an extract day arrived whole, so that other days can be held back."""
     t = _t(spark, tables_dir)

@@ -20,21 +20,21 @@ from daybook.spec import EntitySpec
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def snapshot_days(accepted_drops: DataFrame) -> DataFrame:
+def snapshot_days(accepted_drops: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Numbered snapshot days: ``ds, ord, prev_ds, next_ds``.
 
     Taken from the accepted drops, not from the lines, because a snapshot with
     no valid line is still a snapshot (it deletes every live key). One row per
     day, so ordering them in a single partition is cheap and bounded.
     """
-    w = Window.orderBy("ds")
-    return (accepted_drops.select("ds").distinct()
+    w = Window.partitionBy(*by).orderBy("ds")
+    return (accepted_drops.select(*by, "ds").distinct()
             .withColumn("ord", F.row_number().over(w))
             .withColumn("prev_ds", F.lag("ds").over(w))
             .withColumn("next_ds", F.lead("ds").over(w)))
 
 
-def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
+def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec, by: tuple[str, ...] = ()) -> DataFrame:
     """The full change log from snapshots (``key, values..., ds date``) and their days.
 
     Per key, ordered by snapshot ordinal: a row is an insert when the key was
@@ -43,14 +43,17 @@ def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) ->
     absent from the next snapshot day, a tombstone with the row's values is
     emitted on that day. ``ds_first`` is the start of the current run of
     presence. A day without snapshot is not in ``days`` and changes nothing.
+
+    With ``by``, snapshots and days carry these columns too, and every
+    combination of their values gets a log of its own.
     """
     key, vals = spec.key, spec.value_columns
-    d = F.broadcast(days.select("ds", "ord", "next_ds"))
-    s = snapshot.select(key, *vals, "ds").join(d, "ds")
-    w = Window.partitionBy(key).orderBy("ord")
+    d = F.broadcast(days.select(*by, "ds", "ord", "next_ds"))
+    s = snapshot.select(*by, key, *vals, "ds").join(d, [*by, "ds"])
+    w = Window.partitionBy(*by, key).orderBy("ord")
     version = F.struct(*vals)
     s = s.select(
-        key, *vals, "ds", "ord", "next_ds",
+        *by, key, *vals, "ds", "ord", "next_ds",
         F.lag("ord").over(w).alias("_prev_ord"),
         F.lag(version).over(w).alias("_prev"),
         F.lead("ord").over(w).alias("_next_ord"),
@@ -71,9 +74,9 @@ def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec) ->
         *payload, first.alias("ds_first"), gone.alias("ds_deleted"), gone.alias("ds")))
     # the key passes through the generator unchanged, so the output keeps the
     # window's partitioning by key and later per-key steps need no new shuffle
-    rows = (s.select(key, F.explode(F.array(change, tomb)).alias("_r")).where(F.col("_r").isNotNull())
-            .select(key, "_r.*"))
-    return rows.select(*spec.business_columns, row_hash(spec).alias("row_hash"), "ds_first", "ds_deleted", "ds")
+    rows = (s.select(*by, key, F.explode(F.array(change, tomb)).alias("_r")).where(F.col("_r").isNotNull())
+            .select(*by, key, "_r.*"))
+    return rows.select(*by, *spec.business_columns, row_hash(spec).alias("row_hash"), "ds_first", "ds_deleted", "ds")
 
 
 def previous_version(log: DataFrame, spec: EntitySpec, offset: int = 1, prefix: str = "prev") -> DataFrame:

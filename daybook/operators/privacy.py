@@ -2,7 +2,7 @@
 
 Columns flagged ``pii`` in the entity registry are the personal ones. A
 tombstone keeps the last values, so deleting a key from the log does not
-erase its personal data; :func:`erase_departed` does.
+erase its personal data; :func:`daybook.plans.maintenance.erase_departed_pii` does.
 """
 
 from __future__ import annotations
@@ -46,20 +46,3 @@ def pseudonymize(df: DataFrame, spec: EntitySpec, secret: bytes) -> DataFrame:
     """Replace every personal column by its keyed token; other columns unchanged."""
     pii = set(spec.pii_columns)
     return df.select(*[keyed_token(F.col(c), secret).alias(c) if c in pii else F.col(c) for c in df.columns])
-
-
-def erase_departed(log: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Null the personal columns on every row of keys not live at the log's newest state.
-
-    A key is departed when its newest row is a tombstone. All other values,
-    including ``row_hash`` and the audit columns, are kept, so the rebuilt
-    current state is unchanged.
-    """
-    w = Window.partitionBy(spec.key).orderBy(F.col("ds").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    departed = F.first(F.col("ds_deleted").isNotNull()).over(w)
-    marked = log.withColumn("_departed", departed)
-    pii = set(spec.pii_columns)
-    cols = [F.when(F.col("_departed"), F.lit(None).cast(spec.column(c).spark_type)).otherwise(F.col(c)).alias(c)
-            if c in pii else F.col(c) for c in spec.log_columns]
-    return marked.select(*cols, "_departed")

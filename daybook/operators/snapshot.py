@@ -17,28 +17,36 @@ from daybook.sources.extracts import lines_of_accepted_drops, typed_lines
 from daybook.spec import EntitySpec
 
 
-def key_versions(valid_lines: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Per ``(ds, key)``: line count, smallest and largest version, conflict flag."""
+def key_versions(valid_lines: DataFrame, spec: EntitySpec, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``(ds, key)``, and any columns in ``by``: line count, smallest and largest version, conflict flag."""
     version = F.struct(*spec.value_columns)
     return (
-        valid_lines.groupBy("ds", spec.key)
+        valid_lines.groupBy(*by, "ds", spec.key)
         .agg(F.count(F.lit(1)).alias("lines"), F.min(version).alias("lo"), F.max(version).alias("hi"))
         .withColumn("conflicting", ~F.col("lo").eqNullSafe(F.col("hi")))
     )
 
 
-def clean_snapshot(valid_lines: DataFrame, spec: EntitySpec) -> DataFrame:
+def clean_snapshot(valid_lines: DataFrame, spec: EntitySpec, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(key, ds)`` whose lines all agree; columns in declared order, then ``ds``."""
-    v = key_versions(valid_lines, spec).where(~F.col("conflicting"))
+    v = key_versions(valid_lines, spec, by).where(~F.col("conflicting"))
     return v.select(
+        *by,
         *[F.col(spec.key) if c == spec.key else F.col(f"lo.{c}").alias(c) for c in spec.business_columns],
         "ds",
     )
 
 
 def build_snapshot(lines: DataFrame, drops: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed, de-duplicated full snapshot per extract day of an entity."""
-    typed = typed_lines(lines_of_accepted_drops(lines, drops, spec), spec)
+    """Typed, de-duplicated full snapshot per extract day of an entity.
+
+    Lines are dealt out by key before anything is computed. The aggregate per
+    day and key, and later steps per key such as the change log, keep that
+    partitioning, so this is the only shuffle of the lines.
+    """
+    key = spec.column(spec.key).source_name
+    lines = lines_of_accepted_drops(lines, drops, spec).where(F.col(key).isNotNull()).repartition(key)
+    typed = typed_lines(lines, spec)
     return clean_snapshot(typed.where("valid"), spec)
 
 

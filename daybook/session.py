@@ -78,22 +78,3 @@ def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
     return None if row is None else row[0]
-
-
-def spread_scan(df: DataFrame, *unique_cols: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A landing table stored as a few large row groups is read by a few tasks,
-    and everything before the first shuffle (typing, map-side aggregation)
-    would run in them alone. Such a scan is hash-partitioned on columns that
-    identify a row (even spread, and unlike round-robin no local sort); a
-    scan that is already wide, as any large table is, is returned unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= cores:
-            return df
-    except Exception:
-        # sessions without access to the RDD layer (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores, *unique_cols) if unique_cols else df.repartition(cores)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.changes import ds_text
+from daybook.session import checkpoint_root
 from daybook.spec import EntitySpec
 
 _PARTS = ("year", "month", "day")
@@ -79,18 +80,15 @@ class Lake:
         fs.mkdirs(p)
 
     def days_in(self, base: str) -> list[dt.date]:
-        """Days present as ``year=/month=/day=`` directories under ``base`` (a listing, no scan)."""
+        """Days with a data file in their ``year=/month=/day=`` directory under ``base`` (a listing, no scan)."""
         fs, p = self._fs(base)
         if not fs.exists(p):
             return []
         jvm = self.spark.sparkContext._jvm
-        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base + "/year=*/month=*/day=*"))
-        out = []
-        for st in statuses or []:
-            parts = st.getPath().toString().rstrip("/").split("/")[-3:]
-            vals = dict(x.split("=", 1) for x in parts)
-            out.append(dt.date(int(vals["year"]), int(vals["month"]), int(vals["day"])))
-        return sorted(out)
+        files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base + "/year=*/month=*/day=*/part-*"))
+        folders = {st.getPath().getParent().toString() for st in files or []}
+        parts = (dict(x.split("=", 1) for x in folder.split("/")[-3:]) for folder in folders)
+        return sorted(dt.date(int(p["year"]), int(p["month"]), int(p["day"])) for p in parts)
 
     # ---- readers and writers ---------------------------------------------
     def write_day(self, df: DataFrame, path: str) -> None:
@@ -101,6 +99,10 @@ class Lake:
         """Reset one day directory to a single empty file carrying the schema."""
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
+    def write_no_day(self, schema, path: str) -> None:
+        """Leave one day directory without any data file: it no longer counts as a day."""
+        self.spark.createDataFrame([], schema).write.partitionBy(schema.fieldNames()[0]).mode("overwrite").parquet(path)
+
     def read_days(self, base: str, schema, before=None, since=None, upto=None) -> DataFrame:
         """Read day partitions under ``base`` as one table, optionally bounded.
 
@@ -119,6 +121,29 @@ class Lake:
             df = df.where(day <= F.lit(ds_text(upto)).cast("date"))
         return df.drop(*_PARTS)
 
+    def rewrite_days(self, base: str, schema, affected, change) -> list[dt.date]:
+        """Rewrite, in place, the day partitions under ``base`` that hold a row chosen by ``affected``.
+
+        ``affected`` filters the table to the rows that need a change, and
+        ``change`` gives the new contents of the partitions concerned; it must
+        keep the columns. Only those partitions are read in full and replaced, as a
+        checkpoint in the shared folder, so that nothing is overwritten while it
+        is being read. Returns their days.
+        """
+        if not self.exists(base) or not self.days_in(base):
+            return []
+        table = self.spark.read.option("basePath", base).schema(_with_parts(schema)).parquet(base)
+        table = table.withColumn("_day", F.make_date(*_PARTS)).drop(*_PARTS)
+        days = sorted(r["_day"] for r in affected(table).select("_day").distinct().collect())
+        if not days:
+            return []
+        checkpoint_root(self.spark)
+        rows = change(table.where(F.col("_day").isin(days))).checkpoint()
+        parts = rows.withColumns({p: F.date_format("_day", f) for p, f in zip(_PARTS, ("yyyy", "MM", "dd"))}).drop("_day")
+        (_rebalanced(parts).write.partitionBy(*_PARTS).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(base))
+        return days
+
     # bronze
     def write_bronze(self, stamped: DataFrame, spec: EntitySpec, day) -> None:
         self.write_day(stamped.select(*spec.log_columns), self.bronze_dir(spec, day))

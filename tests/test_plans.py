@@ -10,16 +10,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_log_shuffles_lines_once_and_keys_once(spark, sf001):
+def test_snapshot_and_log_shuffle_the_lines_once(spark, sf001):
     t = HrTables(spark, sf001)
     plan = plan_text(t.log(t.employee))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    keys = re.findall(r"Exchange hashpartitioning\(([a-z_]+)#\d+L?(?:, ([a-z_]+)#\d+L?)?", plan)
-    # one exchange for the per-day key aggregate, one for the per-key window;
-    # the others are the tiny day list and the spreading of a narrow scan
-    assert keys.count(("ds", "employee_id")) == 1
-    assert keys.count(("employee_id", "")) == 1
-    assert len(keys) <= 4
+    by_key = re.findall(r"Exchange hashpartitioning\([^)]*employee_id", plan)
+    assert len(by_key) == 1, plan
 
 
 def test_report_reads_only_needed_columns(spark, sf001):
