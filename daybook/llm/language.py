@@ -34,12 +34,18 @@ _SEPARATOR[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LETTER_OR_GAP = np.where(_SEPARATOR, 0, np.arange(256)).astype(np.uint32)
 
 
-def trigrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the three bytes that end at each place; everything but letters counts as a gap."""
+def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the three bytes that end at each place; everything but letters counts as a gap, and so does the time before a text."""
     x = _LETTER_OR_GAP[lower_case(data)]
     h = x * np.uint32(0x9E3779B1)
-    h[1:] += x[:-1] * np.uint32(0x85EBCA6B)
-    h[2:] += x[:-2] * np.uint32(0xC2B2AE35)
+    starts = offsets[offsets < len(data)]
+    for back, factor in ((1, np.uint32(0x85EBCA6B)), (2, np.uint32(0xC2B2AE35))):
+        before = np.zeros_like(x)
+        before[back:] = x[:-back]
+        for k in range(back):
+            after = starts + k
+            before[after[after < len(data)]] = 0
+        h += before * factor
     h ^= h >> np.uint32(15)
     return ((h * np.uint32(0x27D4EB2F)) >> np.uint32(17)).astype(np.int32)
 
@@ -54,7 +60,7 @@ def trigram_counts(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         total: dict[str, np.ndarray] = {}
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
-            gram = trigrams(data)
+            gram = trigrams(data, offsets)
             langs = part.column("lang").dictionary_encode()
             size = np.diff(offsets)
             code = np.repeat(langs.indices.to_numpy(), size)
@@ -94,7 +100,7 @@ class LanguageModel:
         begin = np.unique(np.concatenate([first[:-1][np.diff(first) > 0], first[:-1].repeat((np.diff(first) + STRETCH - 1) // STRETCH)
                                           + ragged_index(np.zeros(texts, np.int64), (np.diff(first) + STRETCH - 1) // STRETCH) * STRETCH]))
         stop = np.append(begin[1:], len(starts))
-        gram = trigrams(data)
+        gram = trigrams(data, offsets)
         logs = np.column_stack([self._between(column[gram], starts[begin], ends[stop - 1]) for column in self.logs.T])
         top = logs.max(axis=1)
         likely = np.exp(logs - top[:, None])

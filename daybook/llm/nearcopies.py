@@ -6,9 +6,10 @@
    chains of candidates are families. Every link lies within one family.
 3. Each family has a hub, the node that shares most bands with others. All others
    are compared with the hub exactly; most of a large family ends here.
-4. What isn't linked to its hub is compared with the rest of its family, which is
-   dealt out in blocks of bounded size. Signatures rule out pairs that are far apart;
-   others are compared exactly unless they are known to be connected.
+4. What isn't linked to its hub is compared with the texts it shares a band with, a
+   pair in its first common band only. Large bands are dealt out in blocks of bounded
+   size. Signatures rule out pairs that are far apart; others are compared exactly
+   unless they are known to be connected.
 5. Connected links form the classes.
 """
 
@@ -29,7 +30,7 @@ SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
 #: A pair with an overlap of 0.8 shares one of 21 bands of 6 entries with a chance of 0.998.
 BAND_ROWS, BANDS = 6, 21
-#: Texts of one family in a block; a task compares two blocks.
+#: Texts of one band in a block; a task compares two blocks.
 BLOCK = 500
 #: Pairs whose signatures agree on less than this share are not compared: 4 standard deviations below 0.8.
 LEAST_AGREEMENT = 0.65
@@ -84,16 +85,20 @@ def _linked_to_hub(members: DataFrame) -> DataFrame:
 
 
 def _compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """Links between the texts of two blocks of a family, or within one; enough of them to connect what is near."""
+    """Links between the texts of two blocks of a band, or within one; enough of them to connect what is near."""
     prints, counts, first, bags = _bags(pa.array(frame["text"], pa.large_string()))
-    sign = (signatures(prints, counts, first, BANDS * BAND_ROWS).view(np.uint64) >> np.uint64(20)).astype(np.uint32)
+    signed = signatures(prints, counts, first, BANDS * BAND_ROWS)
+    band = bands(signed, BAND_ROWS).view(np.int64)
+    sign = (signed.view(np.uint64) >> np.uint64(20)).astype(np.uint32)
     node, block = frame["node"].to_numpy(), frame["block"].to_numpy()
-    _, one, other = key
+    shared, one, other = key
+    earlier = band[:, :int((band[0] == shared).argmax())]  # pairs that share one of these meet there
     left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
     # texts already known to be connected share a number, as all that are linked to the hub do
     group = np.where(frame["linked"].to_numpy(bool), -1, np.arange(len(frame)))
 
     def near(k: int, others: np.ndarray):
+        others = others[~(earlier[others] == earlier[k]).any(axis=1)]
         agree = (sign[others] == sign[k]).mean(axis=1)
         best = np.argsort(-agree, kind="stable")
         return others[best[agree[best] >= LEAST_AGREEMENT]]
@@ -107,18 +112,20 @@ def _compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _in_blocks(compared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Texts of families with ``loose`` ones, copied to every pair of blocks (``one``, ``other``) they are compared in.
+def _in_blocks(sharing: DataFrame) -> DataFrame:
+    """Nodes of bands with ``loose`` ones, copied to every pair of blocks (``one``, ``other``) they are compared in.
 
-    Loose texts fill the first blocks of a family, those linked to the hub the
+    Loose texts fill the first blocks of a band, those linked to their hub the
     rest. Every pair of blocks meets but those of linked texts only.
     """
-    blocks = sizes.select("family", F.ceil(F.col("loose") / BLOCK).cast("int").alias("l"), F.ceil(F.col("members") / BLOCK).cast("int").alias("m"))
-    rows = compared.join(blocks, "family").withColumn("block", F.when(
+    sizes = stored(sharing.groupBy("band").agg(F.count_if("linked").alias("members"), F.count_if(~F.col("linked")).alias("loose"))
+                   .where("loose > 0 and loose + members > 1"), "sizes")
+    blocks = sizes.select("band", F.ceil(F.col("loose") / BLOCK).cast("int").alias("l"), F.ceil(F.col("members") / BLOCK).cast("int").alias("m"))
+    rows = sharing.join(blocks, "band").withColumn("block", F.when(
         F.col("linked"), F.col("l") + F.pmod(F.xxhash64("node"), F.col("m"))).otherwise(F.pmod(F.xxhash64("node"), F.col("l"))).cast("int"))
     met = F.explode(F.sequence(F.lit(0), F.when(F.col("linked"), F.col("l")).otherwise(F.col("l") + F.col("m")) - 1))
     return rows.withColumn("met", met).select(
-        "family", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "block", "node", "text", "linked")
+        "band", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "block", "node", "linked")
 
 
 def _node(id_col: str, text_col: str):
@@ -143,16 +150,16 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     hub_texts = stored(members.join(hubs, F.col("node") == F.col("hub")).select("family", "hub", F.col("text").alias("hub_text")), "hubs")
     compared = stored(_linked_to_hub(members.join(hub_texts, "family")), "compared")
 
-    sizes = stored(compared.groupBy("family").agg(F.count_if("linked").alias("members"), F.count_if(~F.col("linked")).alias("loose"))
-                   .where("loose > 0"), "sizes")
-    found = _in_blocks(compared, sizes).groupBy("family", "one", "other").applyInPandas(_compare, "a long, b long")
+    sharing = banded.withColumnRenamed("first", "node").join(compared.select("node", "linked"), "node")
+    met = _in_blocks(stored(sharing, "sharing")).join(compared.select("node", "text").hint("merge"), "node")
+    found = met.groupBy("band", "one", "other").applyInPandas(_compare, "a long, b long")
     classes = connected_components(found.unionAll(compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))))
 
     top = nodes.join(classes, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("root", "first").alias("class"))
-    placed = stored(rows.select("id", "node").join(signed.select("node", "digest").distinct(), "node").join(top, "digest").select("id", "node", "class"), "placed")
-    classes = stored(placed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"), F.count("*").alias("class_size")), "classes")
+    placed = stored(rows.select("id", "node").join(signed.select("node", "digest").distinct(), "node").join(top, "digest").select("id", "node", "class", F.monotonically_increasing_id().alias("row")), "placed")
+    classes = stored(placed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "node", "row")).alias("first"), F.count("*").alias("class_size")), "classes")
     return placed.join(classes, "class").select(
-        "id", "node", F.col("first.id").alias("class_id"), "class_size", (F.col("node") == F.col("first.node")).alias("kept"))
+        "id", "node", F.col("first.id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,15 +168,22 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Columns: the id; ``class_id``, the smallest id of the class (null is larger
     than any); ``class_size``; ``kept``. Texts without words are one class; a
     text of fewer than five words equals only texts of the same words.
-    Rows that repeat id and text share their fate.
+    Of rows that repeat id and text, one stays at most.
     """
     return _classes(docs, id_col, text_col).select(F.col("id").alias(id_col), "class_id", "class_size", "kept")
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns included, with one of each class of near duplicates."""
-    dropped = stored(_classes(docs, id_col, text_col).where("not kept").select("node").distinct(), "dropped")
-    return docs.join(dropped, _node(id_col, text_col) == F.col("node"), "left_anti")
+    fates = stored(_classes(docs, id_col, text_col).groupBy("node").agg(F.count_if("kept").alias("kept"), F.count("*").alias("rows"))
+                   .where("kept = 0 or rows > 1"), "fates")
+    alone = docs.join(fates, _node(id_col, text_col) == F.col("node"), "left_anti")
+    repeated = stored(fates.where("kept = 1").select("node"), "repeated")
+    if repeated.isEmpty():
+        return alone
+    # rows that repeat id and text: any one of them
+    rows = docs.select(_node(id_col, text_col).alias("node"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return alone.unionByName(rows.join(repeated, "node").groupBy("node").agg(F.first("doc").alias("doc")).select("doc.*"))
 
 
 def near_copies_of_documents(spark, tables_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Passages that occur in several documents, removed from all but the first.
 
 Every run of words that could start a repeat is a suffix of its document, cut
-off at the length of the shortest repeat that counts. A suffix tree over all of
-them is too large for one machine, so it is split by prefix: suffixes that start
-with a rare word share one group, those that start with a frequent one are split
-further by their next words, until every group fits a worker's memory. A node of
-the tree as deep as the shortest repeat stands for one sequence of words; if its
-leaves lie in several documents, it is a repeat.
+off at the length of the shortest repeat that counts. All of them
+together are too many for one machine, so they are split by prefix: suffixes that
+start with a rare word share one group, those that start with a frequent one are
+split further by their next words, and in the end by all of them, until every
+group fits a worker's memory. Within a group, suffixes are told apart by a
+fingerprint of their words instead of a tree over the words themselves, which
+would have to be sent along with each suffix. Suffixes with one fingerprint form
+a node; if its leaves lie in several documents, it is a repeat.
 
 Each task first resolves its own documents and passes on one leaf per node, so a
 passage that millions of documents share reaches its group once per task.
@@ -52,12 +54,37 @@ def suffixes(data: np.ndarray, offsets: np.ndarray, length: int):
     return path, at - np.repeat(first[:-1], np.diff(first_path)), first_path, prefix
 
 
-def prefix_groups(docs: DataFrame, length: int) -> tuple[int, list[np.ndarray]]:
-    """Deal prefixes to groups of a size that fits memory.
+def deal_prefixes(counts: np.ndarray, least_groups: int) -> tuple[int, list[np.ndarray], np.ndarray]:
+    """Groups for prefixes, given how many suffixes have each prefix value of each length.
 
-    Returns the number of groups and, for each prefix length, the group of each
-    prefix value, or -1 where the next length decides. All suffixes are counted;
-    the driver gets one count per length and value.
+    Returns the number of groups; for each prefix length the group of each value,
+    or -1 where the next length decides; and among how many groups, from that one
+    on, suffixes with a value of the last length are dealt by all their words.
+    """
+    groups = max(least_groups, -(-int(counts[0].sum()) // GROUP_SUFFIXES))
+    largest = counts[0].sum() / groups / 8
+    load = np.zeros(groups)
+    tables, shared = [], np.ones(counts.shape[1], np.int64)
+    for level, n in enumerate(counts):
+        table = np.full(counts.shape[1], -1, np.int32)
+        last = level == len(counts) - 1
+        for value in np.argsort(-n):
+            if last and n[value] > GROUP_SUFFIXES // 2:
+                table[value], shared[value] = groups, -(-int(n[value]) // (GROUP_SUFFIXES // 2))
+                groups += int(shared[value])
+            elif last or n[value] <= largest:
+                table[value] = load.argmin()
+                load[table[value]] += n[value]
+        tables.append(table)
+        if not (table < 0).any():
+            break
+    return groups, tables, shared
+
+
+def prefix_groups(docs: DataFrame, length: int) -> tuple[int, list[np.ndarray], np.ndarray]:
+    """Deal prefixes to groups of a size that fits memory (see ``deal_prefixes``).
+
+    All suffixes are counted; the driver gets one count per length and value.
     """
     def count(batches):
         total = np.zeros((len(PREFIXES), PREFIX_VALUES), np.int64)
@@ -71,21 +98,7 @@ def prefix_groups(docs: DataFrame, length: int) -> tuple[int, list[np.ndarray]]:
     found = docs.select("text").mapInArrow(count, "level long, value long, n long").groupBy("level", "value").agg(F.sum("n").alias("n"))
     for r in found.collect():
         counts[r["level"], r["value"]] = r["n"]
-    groups = max(docs.sparkSession.sparkContext.defaultParallelism, -(-int(counts[0].sum()) // GROUP_SUFFIXES))
-    largest = counts[0].sum() / groups / 8
-    load = np.zeros(groups)
-    tables = []
-    for level, n in enumerate(counts):
-        table = np.full(PREFIX_VALUES, -1, np.int32)
-        last = level == len(PREFIXES) - 1
-        for value in np.argsort(-n):
-            if last or n[value] <= largest:
-                table[value] = load.argmin()
-                load[table[value]] += n[value]
-        tables.append(table)
-        if not (table < 0).any():
-            break
-    return groups, tables
+    return deal_prefixes(counts, docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def narrow(values: np.ndarray) -> bytes:
@@ -103,13 +116,16 @@ LEAVES = pa.schema([("grp", pa.int32()), ("block", pa.int64()), *((n, pa.binary(
 LEAVES_SQL = "grp int, block long, ids binary, texts binary, counts binary, leaves binary, paths binary"
 
 
-def send_leaves(docs: DataFrame, tables: list[np.ndarray], length: int) -> DataFrame:
+def send_leaves(docs: DataFrame, tables: list[np.ndarray], shared: np.ndarray, length: int) -> DataFrame:
     """Leaves by group, after each task has resolved its own documents block by block."""
     def read(part: pa.RecordBatch):
         path, _, first, prefix = suffixes(*text_bytes(part.column("text")), length)
         group = tables[0][prefix[0]]
         for table, value in zip(tables[1:], prefix[1:]):
             group = np.where(group < 0, table[value], group)
+        if len(tables) == len(PREFIXES):
+            among = np.where(group == tables[-1][prefix[-1]], shared[prefix[-1]], 1)  # one group but for the largest prefixes
+            group = (group + (path % among.astype(np.uint64)).astype(np.int32)).astype(np.int32)
         return part.column("id").to_numpy(), part.column("hash").to_numpy(), np.diff(first), path, group
 
     def resolve(block: int, parts):
@@ -226,8 +242,8 @@ def _cleaned(docs: DataFrame, carried: list[str], length: int, id_col: str, text
     """``doc``, a struct of the carried columns; ``n_words``, ``n_removed`` and ``kept_text``."""
     rows = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("hash"),
                        F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"))
-    groups, tables = prefix_groups(rows, length)
-    found = find_repeats(send_leaves(rows.select("id", "hash", "text"), tables, length), groups)
+    groups, tables, shared = prefix_groups(rows, length)
+    found = find_repeats(send_leaves(rows.select("id", "hash", "text"), tables, shared, length), groups)
     by_doc = found.groupBy("id", "hash").agg(F.collect_list("starts").alias("starts"))
 
     def run(batches):

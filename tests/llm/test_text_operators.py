@@ -94,6 +94,50 @@ def test_near_copies_form_classes(docs):
     assert {r["doc_id"] for r in nearcopies.without_near_copies(docs).collect()} >= {20, 43, 5, 46}
 
 
+def runs(text):
+    w = (text or "").split()
+    return collections.Counter(tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1 if w else 0)))
+
+
+def test_near_copies_equal_brute_force(spark):
+    """Made-up texts that drift apart from each other by a few words at a time, and some unrelated ones."""
+    draw, rows = np.random.default_rng(8), []
+    for family in range(4):
+        words = prose(300 + family, 90).split()
+        for k in range(12):
+            for n in range(int(draw.choice([1, 1, 5]))):
+                words[int(draw.integers(90))] = f"w{family}{k}{n}"
+            rows.append((100 * family + k, " ".join(words)))
+    bags, root = {i: runs(t) for i, t in rows}, {i: i for i, _ in rows}
+    for i in bags:
+        for j in bags:
+            shared = (bags[i] & bags[j]).total()
+            if i < j and shared >= 0.8 * (bags[i] | bags[j]).total():
+                root = {k: min(root[i], root[j]) if r in (root[i], root[j]) else r for k, r in root.items()}
+    found = {r["doc_id"]: r["class_id"] for r in nearcopies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == root and 4 < len(set(root.values())) < 48
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = spark.createDataFrame([(1, prose(1, 30)), (1, prose(1, 30)), (2, prose(2, 30)), (3, prose(2, 30))], "doc_id long, text string")
+    assert sum(r["kept"] for r in nearcopies.near_copies(rows).collect()) == 2
+    assert sorted(r["doc_id"] for r in nearcopies.without_near_copies(rows).collect()) == [1, 2]
+
+
+def test_large_prefixes_are_split_until_groups_fit(monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 100)
+    counts = np.array([[900, 50, 50], [900, 50, 50], [700, 250, 50]])
+    groups, tables, shared = repeats.deal_prefixes(counts, 2)
+    assert shared.tolist() == [14, 5, 1] and groups >= 10 + 14 + 5
+    assert tables[-1][1] - tables[-1][0] == 14 or tables[-1][0] - tables[-1][1] == 5
+
+
+def test_split_groups_find_the_same_repeats(docs, monkeypatch):
+    expected = sorted(map(str, repeats.without_repeats(docs).collect()))
+    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 200)
+    assert sorted(map(str, repeats.without_repeats(docs).collect())) == expected
+
+
 @pytest.mark.parametrize("few", [0, 3, 100])
 def test_components_in_rounds_and_at_once(spark, monkeypatch, few):
     monkeypatch.setattr(components, "FEW_EDGES", few)
@@ -204,6 +248,16 @@ def test_languages_of_pure_mixed_and_empty_texts(spark):
     assert abs(found[2]["lang_shares"]["two"] - 1 / 3) < 0.1 and found[0]["lang_shares"].keys() == {"one"}
 
 
+def test_a_text_is_judged_alone(spark):
+    """The language of a word doesn't depend on the text before it."""
+    word, others = b"haran", [b"", b"x", b"zy", "né".encode()]
+    grams = []
+    for other in others:
+        data, at = np.frombuffer(other + word, np.uint8), np.array([0, len(other), len(other) + len(word)])
+        grams.append(language.trigrams(data, at)[len(other):].tolist())
+    assert all(g == grams[0] for g in grams)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (exact.exact_copies, exact.without_exact_copies, repeats.without_repeats, repeats.remove_repeats,
