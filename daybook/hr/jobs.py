@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from daybook.hr.tables import HrTables
 from daybook.operators import history as H
 from daybook.operators.changes import ds_text
-from daybook.operators.history import snapshot_days
+from daybook.operators.history import only_whole_days_delete, snapshot_days
 from daybook.operators.changes import preview
 from daybook.operators.privacy import pseudonymize
+from daybook.operators.quality import day_completeness
 from daybook.operators.snapshot import line_quarantine
 from daybook.plans import ingest as I
 from daybook.plans import maintenance as M
+from daybook.plans.costs import update_costs
 from daybook.plans.overruns import overrun_periods
 from daybook.session import new_work_dir
 from daybook.sources.csvfiles import read_landing_csv, write_landing_csv
@@ -53,6 +55,14 @@ def department_history_backfill(spark: SparkSession, tables_dir: str) -> DataFra
     return _backfill(t, lake, t.department)
 
 
+def employee_log_without_false_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the employee log so that a half-delivered day adds and updates, but deletes nobody."""
+    t, lake = _setup(spark, tables_dir)
+    spec = t.employee
+    whole = day_completeness(t.lines(spec), t.drops, t.table("drop_controls"), spec).where("complete")
+    return I.backfill_to_lake(lake, t.snapshot(spec), only_whole_days_delete(t.days(spec), whole), spec)
+
+
 # ---------------------------------------------------------------- daily jobs
 def _landing_to_bronze(spark, tables_dir, entity, day=None):
     t, lake = _setup(spark, tables_dir)
@@ -152,6 +162,29 @@ def department_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_department_stats(lake, t.log(e), t.log(d), e, d, t.newest_day_any())
 
 
+def payroll_cost_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running salary costs per department and day, stored and kept up to date as extracts arrive.
+
+    The logs first lack the newest day, and the employee log also the first
+    day that landed late. Both are then loaded, and the stored totals follow.
+    """
+    t, lake = _setup(spark, tables_dir)
+    newest, late = t.newest_day_any(), t.late_day(t.employee)
+    early = {s.name: [d for d in t.snapshot_day_list(s) if d != newest and (s.name != t.employee.name or d != late)] for s in (t.employee, t.department)}
+    for spec in (t.employee, t.department):
+        accepted = t.accepted(spec).where(F.col("ds").isin(early[spec.name]))
+        I.backfill_to_lake(lake, t.snapshot(spec).where(F.col("ds").isin(early[spec.name])), snapshot_days(accepted), spec)
+    update_costs(lake, t.employee, t.department)
+    if late is not None and late != newest:
+        I.rebuild_history_from(lake, t.snapshot(t.employee, before=newest), t.accepted(t.employee).where(F.col("ds") < F.lit(newest)), t.employee, late)
+        update_costs(lake, t.employee, t.department, late)
+    for spec in (t.employee, t.department):
+        if newest in t.snapshot_day_list(spec):
+            I.landing_to_bronze(lake, t.lines(spec), t.drops, spec, newest)
+            I.bronze_to_silver(lake, spec, newest)
+    return update_costs(lake, t.employee, t.department)
+
+
 # ---------------------------------------------------------------- maintenance
 def compact_employee_log(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Write the log, then fold all history up to a cutoff (default: mid-period) into one partition."""

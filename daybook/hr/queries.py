@@ -25,6 +25,9 @@ from daybook.operators import reports as R
 from daybook.operators.changes import (added_rows, change_kind, current_state, deleted_rows,
                                        modified_rows, stamp_snapshot)
 from daybook.operators.lateness import late_day_impact
+from daybook.operators.origins import report_sources, with_origin
+from daybook.operators.overtime import join_over_time
+from daybook.operators.privacy import groups_of_at_least
 from daybook.operators.snapshot import duplicate_keys, line_quarantine
 from daybook.sources.extracts import header_report, lines_of_accepted_drops, typed_lines
 
@@ -447,3 +450,28 @@ def extract_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     employees, departments = (Q.day_completeness(t.lines(s), t.drops, t.table("drop_controls"), s)
                               for s in (t.employee, t.department))
     return employees.unionByName(departments)
+
+
+def employee_department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's department, salary and department budget over time, for reports on any past day."""
+    t = _t(spark, tables_dir)
+    employees, departments = (H.validity_intervals(t.log(s), s) for s in (t.employee, t.department))
+    return join_over_time(employees.select("employee_id", "department", "salary", "valid_from", "valid_to"), departments,
+                          "department", "name", ["department_id", "budget"]).select(
+        "employee_id", "department", "salary", "department_id", "budget", "valid_from", "valid_to")
+
+
+def report_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered files behind each figure of the salary-against-budget report, as of the newest day."""
+    t = _t(spark, tables_dir)
+    newest = t.newest_day_any()
+    employees, departments = (with_origin(t.state(s, newest), t.lines(s), t.drops, s) for s in (t.employee, t.department))
+    return report_sources(employees, departments, t.drops)
+
+
+def employee_anonymous_release(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Headcounts and salaries of the current workforce in groups of at least ``k`` people, for use outside."""
+    t = _t(spark, tables_dir)
+    people = t.state(t.employee).select("department", "job_title", F.year("hire_date").alias("hire_year"), "salary")
+    levels = [["department", "job_title", "hire_year"], ["department", "hire_year"], ["department"], []]
+    return groups_of_at_least(people, levels, "salary", k).withColumnsRenamed({"members": "employees", "total": "total_salary"})

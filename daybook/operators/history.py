@@ -21,7 +21,7 @@ _UNBOUNDED = Window.unboundedPreceding
 
 
 def snapshot_days(accepted_drops: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Numbered snapshot days: ``ds, ord, prev_ds, next_ds``.
+    """Numbered snapshot days: ``ds, ord, prev_ds, next_ds, next_ord``.
 
     Taken from the accepted drops, not from the lines, because a snapshot with
     no valid line is still a snapshot (it deletes every live key). One row per
@@ -31,7 +31,21 @@ def snapshot_days(accepted_drops: DataFrame, by: tuple[str, ...] = ()) -> DataFr
     return (accepted_drops.select(*by, "ds").distinct()
             .withColumn("ord", F.row_number().over(w))
             .withColumn("prev_ds", F.lag("ds").over(w))
-            .withColumn("next_ds", F.lead("ds").over(w)))
+            .withColumn("next_ds", F.lead("ds").over(w))
+            .withColumn("next_ord", F.when(F.col("next_ds").isNotNull(), F.col("ord") + 1)))
+
+
+def only_whole_days_delete(days: DataFrame, whole: DataFrame) -> DataFrame:
+    """The same days, of which only those in ``whole`` (a column ``ds``) tell that a key has left.
+
+    ``next_ds`` and ``next_ord`` then name the next whole day. A key that is missing
+    from the days before it stays live with its last values.
+    """
+    marked = days.join(whole.select("ds", F.lit(True).alias("_whole")).distinct(), "ds", "left")
+    later = Window.orderBy("ord").rowsBetween(1, Window.unboundedFollowing)
+    following = F.first(F.when(F.col("_whole"), F.struct("ds", "ord")), ignorenulls=True).over(later)
+    return marked.select("ds", "ord", "prev_ds", following.alias("_next")).select(
+        "ds", "ord", "prev_ds", F.col("_next.ds").alias("next_ds"), F.col("_next.ord").alias("next_ord"))
 
 
 def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec, by: tuple[str, ...] = ()) -> DataFrame:
@@ -43,27 +57,30 @@ def backfill_history(snapshot: DataFrame, days: DataFrame, spec: EntitySpec, by:
     absent from the next snapshot day, a tombstone with the row's values is
     emitted on that day. ``ds_first`` is the start of the current run of
     presence. A day without snapshot is not in ``days`` and changes nothing.
+    The day that tells whether a key has left is the next snapshot day, or the
+    next whole one after :func:`only_whole_days_delete`.
 
     With ``by``, snapshots and days carry these columns too, and every
     combination of their values gets a log of its own.
     """
     key, vals = spec.key, spec.value_columns
-    d = F.broadcast(days.select(*by, "ds", "ord", "next_ds"))
+    d = F.broadcast(days.select(*by, "ds", "ord", "next_ds", "next_ord"))
     s = snapshot.select(*by, key, *vals, "ds").join(d, [*by, "ds"])
     w = Window.partitionBy(*by, key).orderBy("ord")
     version = F.struct(*vals)
     s = s.select(
-        *by, key, *vals, "ds", "ord", "next_ds",
+        *by, key, *vals, "ds", "ord", "next_ds", "next_ord",
         F.lag("ord").over(w).alias("_prev_ord"),
+        F.lag("next_ord").over(w).alias("_left_ord"),
         F.lag(version).over(w).alias("_prev"),
         F.lead("ord").over(w).alias("_next_ord"),
     )
-    s = s.withColumn("_insert", F.col("_prev_ord").isNull() | (F.col("_prev_ord") != F.col("ord") - 1))
+    s = s.withColumn("_insert", F.col("_prev_ord").isNull() | F.coalesce(F.col("_left_ord") < F.col("ord"), F.lit(False)))
     s = s.withColumn("_run_start",
                      F.max(F.when(F.col("_insert"), F.col("ds"))).over(w.rowsBetween(_UNBOUNDED, 0)))
     changed = ~F.col("_insert") & ~version.eqNullSafe(F.col("_prev"))
     leaves = F.col("next_ds").isNotNull() & (F.col("_next_ord").isNull()
-                                              | (F.col("_next_ord") != F.col("ord") + 1))
+                                              | (F.col("_next_ord") > F.col("next_ord")))
     first = F.date_format("_run_start", "yyyy-MM-dd")
     day = F.date_format("ds", "yyyy-MM-dd")
     gone = F.date_format("next_ds", "yyyy-MM-dd")

@@ -46,3 +46,30 @@ def pseudonymize(df: DataFrame, spec: EntitySpec, secret: bytes) -> DataFrame:
     """Replace every personal column by its keyed token; other columns unchanged."""
     pii = set(spec.pii_columns)
     return df.select(*[keyed_token(F.col(c), secret).alias(c) if c in pii else F.col(c) for c in df.columns])
+
+
+def groups_of_at_least(rows: DataFrame, levels: list[list[str]], measure: str, k: int) -> DataFrame:
+    """Counts and totals of groups that hold at least ``k`` rows, so that nobody can be singled out.
+
+    Rows are grouped by the columns of the first level. Groups that are too small
+    are merged by the columns of the next one, and so on; each level's columns
+    are among those of the level before. What is too small in the end is left
+    out. Columns: ``level``, those of the first level (null where a level
+    doesn't use them), ``members``, and ``total``, null unless it sums ``k`` values.
+    Rows are counted once, and later levels only merge groups.
+    """
+    rest = rows.groupBy(*levels[0]).agg(
+        F.count(F.lit(1)).alias("members"), F.count(measure).alias("_known"), F.sum(measure).alias("_sum"))
+    types = {f.name: f.dataType for f in rest.schema}
+    published = []
+    for number, columns in enumerate(levels, 1):
+        if number > 1:
+            rest = rest.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in ("members", "_known", "_sum")])
+        published.append(rest.where(F.col("members") >= k).select(
+            F.lit(number).alias("level"), *[(F.col(c) if c in columns else F.lit(None).cast(types[c])).alias(c) for c in levels[0]],
+            "members", F.when(F.col("_known") >= k, F.col("_sum")).alias("total")))
+        rest = rest.where(F.col("members") < k)
+    out = published[0]
+    for part in published[1:]:
+        out = out.unionByName(part)
+    return out
