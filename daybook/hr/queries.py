@@ -475,3 +475,10 @@ def employee_anonymous_release(spark: SparkSession, tables_dir: str, k: int = 5)
     people = t.state(t.employee).select("department", "job_title", F.year("hire_date").alias("hire_year"), "salary")
     levels = [["department", "job_title", "hire_year"], ["department", "hire_year"], ["department"], []]
     return groups_of_at_least(people, levels, "salary", k).withColumnsRenamed({"members": "employees", "total": "total_salary"})
+
+
+def entity_declaration_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type each column really has and whether it could be the key, beside what the registry declares."""
+    t = _t(spark, tables_dir)
+    employees, departments = (Q.declaration_review(t.lines(s), t.table("entity_columns"), s.name) for s in (t.employee, t.department))
+    return employees.unionByName(departments)

@@ -69,6 +69,41 @@ def registry_check(entity_columns: DataFrame) -> DataFrame:
         ((F.col("key_columns") == 1) & (F.col("duplicate_names") == 0) & ~gaps).alias("valid"))
 
 
+def declaration_review(lines: DataFrame, entity_columns: DataFrame, entity: str, share: int = 95) -> DataFrame:
+    """What the delivered values of each declared column look like, beside what the registry says.
+
+    ``found_type`` is ``date`` or ``float`` if at least ``share`` percent of the values
+    are written so (outer spaces aside), else ``str``; ``misfits`` counts the
+    others. A column is ``identifying`` if on every day at least ``share`` percent of
+    the lines have a value in it that no different line of the day has. Both
+    are null where there is nothing to judge by.
+
+    Equal lines are merged first and then equal values, so that each value is
+    judged once a day, and a value or null that most lines share is no burden.
+    """
+    names = [r["source_name"] for r in entity_columns.where(F.col("entity") == entity).select("source_name").distinct().collect()]
+    names = sorted(set(names) & set(lines.columns))
+    different = lines.groupBy("ds", *[F.col(f"`{c}`") for c in names]).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("source_name"), F.col(f"`{c}`").alias("value")) for c in names])
+    values = (different.select("ds", "_n", F.inline(pairs)).groupBy("ds", "source_name", "value")
+              .agg(F.count(F.lit(1)).alias("_lines"), F.sum("_n").alias("_n")))
+    text = F.trim("value")
+    is_date = typed_column(text, "date").isNotNull()
+    is_float = text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?\z")
+    given = F.col("value").isNotNull()
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+    daily = values.groupBy("ds", "source_name").agg(
+        total(given).alias("given"), total(is_date).alias("dates"), total(is_float).alias("floats"),
+        (total(given & (F.col("_lines") == 1)) * 100 >= F.sum("_n") * share).alias("identifying"))
+    found = daily.groupBy("source_name").agg(*[F.sum(c).alias(c) for c in ("given", "dates", "floats")], F.min("identifying").alias("identifying"))
+    fits = lambda c: F.col(c) * 100 >= F.col("given") * share
+    kind = F.when(F.col("given") > 0, F.when(fits("dates"), "date").when(fits("floats"), "float").otherwise("str"))
+    misfits = F.when(kind == "date", F.col("given") - F.col("dates")).when(kind == "float", F.col("given") - F.col("floats")).otherwise(0)
+    return entity_columns.where(F.col("entity") == entity).join(found, "source_name", "left").select(
+        "entity", F.col("name").alias("column_name"), "declared_type", kind.alias("found_type"), misfits.cast("bigint").alias("misfits"),
+        "primary_key", "identifying")
+
+
 def column_profile(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     """Per day and business column: lines, nulls, blanks, distinct texts, longest text.
 

@@ -91,21 +91,28 @@ def bronze_as_snapshot(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def state_before(lake: Lake, spec: EntitySpec, day) -> DataFrame:
-    """The live table before ``day``.
+    """The live table before ``day``, from the newest stored state before it and the log rows since.
 
-    When the stored current table (see :mod:`daybook.plans.maintenance`) has
-    merged every log day before ``day`` as it is now, it is read directly, so a
-    daily load does not rank the entire history; otherwise the state is rebuilt
-    from the log partitions before ``day``.
+    The stored current table (see :mod:`daybook.plans.maintenance`) keeps its
+    state as of every merged day. A state whose log days have changed since
+    isn't used. Without any, the whole log before ``day`` is ranked.
     """
     from daybook.plans.maintenance import current_version_dir, merged_days
 
     d = _day(day)
-    logged = [x for x in lake.days_in(lake.silver_dir(spec)) if x < d]
     merged = [x for x in merged_days(lake, spec) if x < d]
-    if logged and merged and merged[-1] == logged[-1]:
-        return lake.spark.read.schema(spec.log_schema).parquet(current_version_dir(lake, spec, merged[-1]))
-    return current_state(lake.read_history(spec, before=d), spec)
+    if not merged:
+        return current_state(lake.read_history(spec, before=d), spec)
+    state = lake.spark.read.schema(spec.log_schema).parquet(current_version_dir(lake, spec, merged[-1]))
+    since = merged[-1] + dt.timedelta(days=1)
+    if not any(since <= x < d for x in lake.days_in(lake.silver_dir(spec))):
+        return state
+    return current_state(state.unionByName(lake.read_history(spec, since=since, before=d)), spec)
+
+
+def state_as_of(lake: Lake, spec: EntitySpec, day) -> DataFrame:
+    """The live table at the end of ``day``: one stored state and the log rows of the days after it."""
+    return state_before(lake, spec, _day(day) + dt.timedelta(days=1))
 
 
 def backfill_to_lake(lake: Lake, snapshot: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
