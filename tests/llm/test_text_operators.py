@@ -179,6 +179,31 @@ def test_vectors_link_as_in_brute_force(spark):
         assert (found[i]["n_links"], found[i]["component_id"]) == (len(near.get(i, ())), min(reach))
 
 
+def test_vectors_in_many_small_parts_link_as_in_brute_force(spark, monkeypatch):
+    for name, size in (("PART", 40), ("VISITORS", 90), ("SMALL", 3)):
+        monkeypatch.setattr(vectors, name, size)
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(150, 64))
+    v = np.float32(np.concatenate([centres, centres[:100] + draw.normal(size=(100, 64)) * 0.14, centres[:1] + draw.normal(size=(100, 64)) * 0.1])).astype(float)
+    table = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(v)], "vec_id long, embedding array<float>, label int")
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert 0 < (links > 0).sum() < len(v) and links.max() > vectors.PART
+    assert {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(table).collect()} == dict(enumerate(links.tolist()))
+
+
+def test_search_for_near_vectors_sends_less_than_the_vectors(spark, monkeypatch):
+    sent = []
+    keep = vectors.stored
+    monkeypatch.setattr(vectors, "PART", 400)
+    monkeypatch.setattr(vectors, "stored", lambda df, name: sent.append((name, df)) or keep(df, name))
+    draw = np.random.default_rng(7)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(draw.normal(size=(1500, 64)))], "vec_id long, embedding array<double>, label int")
+    assert vectors.near_vectors(table).where("n_links > 0").count() == 0
+    whole = [name for name, df in sent if "vector" in df.columns or "unit" in df.columns]
+    assert whole == ["nodes"]  # stored once, and never once per cell
+
+
 def test_packing_uses_every_token_once(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
