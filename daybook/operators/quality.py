@@ -113,7 +113,8 @@ def column_profile(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(c.name).alias("column_name"), F.col(c.source_name).alias("value"))
                       for c in spec.columns])
-    long = lines.select("ds", F.inline(pairs))
+    dealt = lines.select("ds", *spec.source_names).repartition("ds", *spec.source_names)
+    long = dealt.select("ds", F.inline(pairs))
     blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*$")
     return long.groupBy("ds", "column_name").agg(
         F.count(F.lit(1)).alias("lines"),

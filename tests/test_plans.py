@@ -3,6 +3,7 @@
 import re
 
 from daybook.hr.tables import HrTables
+from daybook.operators.quality import column_profile
 from daybook.operators.reports import department_stats
 
 
@@ -26,3 +27,9 @@ def test_report_reads_only_needed_columns(spark, sf001):
     assert "CartesianProduct" not in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "extract_drops" in line]
     assert all("landed_at" not in s for s in scans)
+
+
+def test_profile_deals_the_lines_out_before_it_counts_values(spark, sf001):
+    t = HrTables(spark, sf001)
+    plan = plan_text(column_profile(t.lines(t.employee), t.employee))
+    assert re.search(r"Generate .*Exchange .*FileScan", plan, re.DOTALL), plan
