@@ -88,17 +88,22 @@ def value_drift(snapshot: DataFrame, spec: EntitySpec) -> DataFrame:
     value. A day is compared with the nearest earlier one that has rows; the
     first has none to compare with.
     """
+    snapshot = snapshot.where(F.col("ds").isNotNull())  # stated for both uses, so that the lines are dealt out once
     w = Window.orderBy("ds")
     days = snapshot.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
-    days = days.select("ds", "rows", F.lag("rows").over(w).alias("rows_before"), F.lead("ds").over(w).alias("next_ds"))
+    days = days.select("ds", "rows", F.lag("rows").over(w).alias("rows_before"), F.lag("ds").over(w).alias("previous_ds"), F.lead("ds").over(w).alias("next_ds"))
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                                 for c in spec.business_columns]))
     counts = (snapshot.select("ds", cells.alias("c")).groupBy("ds", "c.column_name", "c.value")
-              .agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(days.select("ds", "next_ds")), "ds"))
-    both = F.explode(F.array(F.struct("ds", F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
-                             F.struct(F.col("next_ds").alias("ds"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before"))))
-    pairs = (counts.select("column_name", "value", both.alias("b")).groupBy("b.ds", "column_name", "value")
-             .agg(F.sum("b.now").alias("now"), F.sum("b.before").alias("before")))
+              .agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(days.select("ds", "previous_ds", "next_ds")), "ds"))
+    # a value has one row a day; on the day after its last one it counts 0
+    v = Window.partitionBy("column_name", "value").orderBy("ds")
+    held = counts.select("column_name", "value", "ds", "next_ds", "n",
+                         F.when(F.lag("ds").over(v) == F.col("previous_ds"), F.lag("n").over(v)).alias("n_before"), F.lead("ds").over(v).alias("seen_next"))
+    zero = F.lit(0).cast("bigint")
+    both = F.explode(F.array(F.struct("ds", F.col("n").alias("now"), F.coalesce("n_before", zero).alias("before")),
+                             F.when(~F.col("seen_next").eqNullSafe(F.col("next_ds")), F.struct(F.col("next_ds").alias("ds"), zero.alias("now"), F.col("n").alias("before")))))
+    pairs = held.select("column_name", "value", both.alias("b")).select("column_name", "value", "b.*")
     now, before = F.col("now") / F.col("rows"), F.col("before") / F.col("rows_before")
     absent = F.col("value").isNull()
     return (pairs.join(F.broadcast(days.where(F.col("rows_before").isNotNull()).drop("next_ds")), "ds")

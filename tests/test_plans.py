@@ -3,6 +3,7 @@
 import re
 
 from daybook.hr.tables import HrTables
+from daybook.operators.movements import value_drift
 from daybook.operators.quality import column_profile
 from daybook.operators.reports import department_stats
 
@@ -29,6 +30,13 @@ def test_report_reads_only_needed_columns(spark, sf001):
     assert all("landed_at" not in s for s in scans)
 
 
+def test_drift_deals_the_lines_out_once(spark, sf001):
+    t = HrTables(spark, sf001)
+    drift = value_drift(t.snapshot(t.employee), t.employee)
+    assert drift.collect()
+    assert "ReusedExchange" in plan_text(drift)
+
+
 def test_profile_deals_the_lines_out_before_it_counts_values(spark, sf001):
     t = HrTables(spark, sf001)
     plan = plan_text(column_profile(t.lines(t.employee), t.employee))
