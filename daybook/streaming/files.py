@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.changes import stamp_snapshot
 from daybook.operators.quality import day_completeness
-from daybook.operators.snapshot import build_snapshot, line_quarantine
+from daybook.operators.snapshot import line_quarantine, snapshot_by_day
 from daybook.plans.ingest import restate_from_bronze
 from daybook.sources.deliveries import read_files, store_files, stored_drops
 from daybook.sources.extracts import accepted_drops
@@ -43,8 +43,8 @@ def load_days(lake: Lake, spec: EntitySpec, days: list[dt.date], controls: DataF
         ready = ready.join(day_completeness(lines, drops, controls, spec).where("complete"), "ds", "left_semi")
     loaded = sorted(r["ds"] for r in ready.collect())
     if loaded:
-        snapshot = build_snapshot(lines.where(F.col("ds").isin(loaded)), drops, spec)
-        lake.write_days(stamp_snapshot(snapshot, spec), lake.bronze_dir(spec), spec.log_schema, loaded)
+        snapshot = snapshot_by_day(lines.where(F.col("ds").isin(loaded)), drops, spec)
+        lake.write_days(stamp_snapshot(snapshot, spec), lake.bronze_dir(spec), spec.log_schema, loaded, by_day=True)
     return loaded
 
 

@@ -41,3 +41,11 @@ def test_profile_deals_the_lines_out_before_it_counts_values(spark, sf001):
     t = HrTables(spark, sf001)
     plan = plan_text(column_profile(t.lines(t.employee), t.employee))
     assert re.search(r"Generate .*Exchange .*FileScan", plan, re.DOTALL), plan
+
+
+def test_snapshots_by_day_are_the_same_and_shuffled_once(spark, sf001):
+    t = HrTables(spark, sf001)
+    by_day, snapshot = t.snapshot_by_day(t.employee), t.snapshot(t.employee)
+    assert len(re.findall("Exchange hashpartitioning", plan_text(by_day))) == 1
+    assert by_day.columns == snapshot.columns and snapshot.count() == by_day.count()
+    assert by_day.exceptAll(snapshot).count() == 0
