@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.hashing import values_digest
 from daybook.hr.tables import HrTables
 from daybook.operators import history as H
 from daybook.operators.changes import ds_text
@@ -278,17 +279,17 @@ def log_minimality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_log(log: DataFrame, snapshot: DataFrame, days: DataFrame, spec) -> DataFrame:
-    """Per snapshot day: the state rebuilt from ``log`` against that day's snapshot."""
-    states = H.states_by_day(log, days, spec).withColumnRenamed("as_of", "_day")
-    s = snapshot.select(*[F.col(c).alias("s_" + c) for c in spec.business_columns],
+    """Per snapshot day: the state rebuilt from ``log`` against that day's snapshot.
+
+    Rows meet by key and day with a digest of their values, not the values.
+    """
+    states = H.states_by_day(log.withColumn("_values", values_digest(spec.value_columns)), days, spec)
+    s = snapshot.select(F.col(spec.key).alias("s_key"), values_digest(spec.value_columns).alias("s_values"),
                         F.col("ds").alias("s_day"), F.lit(True).alias("_in_s"))
-    r = states.select(*[F.col(c).alias("r_" + c) for c in spec.business_columns], "_day",
+    r = states.select(F.col(spec.key).alias("r_key"), F.col("_values").alias("r_values"), F.col("as_of").alias("_day"),
                       F.lit(True).alias("_in_r"))
-    j = s.join(r, (F.col("s_" + spec.key) == F.col("r_" + spec.key)) & (F.col("s_day") == F.col("_day")),
-               "full_outer")
-    differ = F.lit(False)
-    for c in spec.value_columns:
-        differ = differ | ~F.col("s_" + c).eqNullSafe(F.col("r_" + c))
+    j = s.join(r, (F.col("s_key") == F.col("r_key")) & (F.col("s_day") == F.col("_day")), "full_outer")
+    differ = F.col("s_values") != F.col("r_values")
     day = F.coalesce("s_day", "_day")
     counts = j.groupBy(day.alias("ds")).agg(
         F.count("_in_s").alias("snapshot_rows"), F.count("_in_r").alias("state_rows"),

@@ -6,7 +6,7 @@ import struct
 import xxhash
 from pyspark.sql import functions as F
 
-from daybook.functions.hashing import row_hash
+from daybook.functions.hashing import row_hash, values_digest
 from daybook.spec import ColumnSpec, EntitySpec
 
 
@@ -54,3 +54,9 @@ def test_moved_value_keeps_the_hash(spark):
         F.lit("same").alias("id"), "name", "nick", "amount", "since")
     hashes = {r[0] for r in df.select(row_hash(SPEC)).collect()}
     assert len(hashes) == 1
+
+
+def test_values_digest_tells_moved_values_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", ""), ("-", None), ("1:a", None), ("a1:", "b"), ("a", "1:b")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(values_digest(["x", "y"]).alias("d")).where("d is not null").distinct().count() == len(rows)
