@@ -38,10 +38,11 @@ def open_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """One row per order and month end at which lines were still to be shipped.
 
     An order only gives rows for the months it was open. Its lines are counted
-    by ship date first, so an order with very many lines stays small.
+    by ship date first, so an order with very many lines stays small. They are
+    dealt out by order once, for both counts, the join and the change log.
     """
     shipped = (lineitem.select(F.col("l_orderkey").alias("order_key"), F.to_date("l_shipdate").alias("day")).where("day is not null")
-               .groupBy("order_key", "day").agg(F.count("*").alias("n")))
+               .repartition("order_key").groupBy("order_key", "day").agg(F.count("*").alias("n")))
     ships = shipped.groupBy("order_key").agg(F.collect_list(F.struct("day", "n")).alias("ships"), F.max("day").alias("last"))
     dated = orders.select(F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("customer_key"),
                           F.to_date("o_orderdate").alias("ordered")).where("last_day(ordered) is not null")
@@ -56,10 +57,15 @@ def open_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def open_order_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the monthly extracts of open orders, and build their change log from them."""
+    """Store the monthly extracts of open orders, and build their change log from them.
+
+    The extracts come out dealt by order, as the log needs them. Deriving them
+    once more for the log moves less data than dealing out the stored ones again.
+    """
     orders, lineitem = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("orders", "lineitem"))
     lake = Lake(spark, new_work_dir(spark, "lake"))
     days: list[dt.date] = [r["ds"] for r in extract_days(orders, lineitem).collect()]
-    bronze = ingest.snapshots_to_bronze(lake, open_orders(orders, lineitem), OPEN_ORDER, days)
+    extracts = open_orders(orders, lineitem)
+    ingest.snapshots_to_bronze(lake, extracts.hint("rebalance", "ds"), OPEN_ORDER, days, by_day=True)
     every = snapshot_days(spark.createDataFrame([(d,) for d in days], "ds date"))
-    return ingest.backfill_to_lake(lake, ingest.bronze_as_snapshot(bronze, OPEN_ORDER), every, OPEN_ORDER)
+    return ingest.backfill_to_lake(lake, extracts, every, OPEN_ORDER)

@@ -4,7 +4,8 @@ import datetime as dt
 
 from daybook.operators.lateness import late_day_impact
 from daybook.plans.overruns import overrun_periods
-from daybook.sales.orders import extract_days, open_orders
+from daybook.operators.history import backfill_history, snapshot_days
+from daybook.sales.orders import OPEN_ORDER, extract_days, open_orders
 from daybook.sources.extracts import DROPS_SCHEMA, lines_schema
 from daybook.spec import ColumnSpec, EntitySpec
 
@@ -56,3 +57,17 @@ def test_open_orders_at_month_ends(spark):
     assert sorted(r["ds"] for r in extract_days(orders, lineitem).collect()) == [day(31, 1), day(28, 2), day(31), day(30, 4)]
     assert {tuple(r) for r in open_orders(orders, lineitem).collect()} == {
         (1, 9, 3, day(10), day(31, 1)), (1, 9, 3, day(10), day(28, 2)), (1, 9, 1, day(2, 4), day(31)), (4, 8, 1, day(1), day(28, 2))}
+
+
+def test_open_orders_and_their_log_deal_lines_out_once(spark):
+    orders = spark.createDataFrame([(1, 9, day(1))], "o_orderkey long, o_custkey long, o_orderdate date")
+    lineitem = spark.createDataFrame([(1, day(2, 4))], "l_orderkey long, l_shipdate date")
+    days = snapshot_days(extract_days(orders, lineitem))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = backfill_history(open_orders(orders, lineitem), days, OPEN_ORDER)
+        plan = log._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(order_key") == 2, plan  # the lines, and the orders they belong to
