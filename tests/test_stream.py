@@ -108,3 +108,16 @@ def test_a_second_stream_over_the_same_lake_loses_nothing(spark):
         drops.where(mine).write.parquet(manifests_dir(landing))
         run_drop_stream(spark, lake, [SPEC], landing, f"{work}/{name}-checkpoint")
     assert rows(lake.read_history(SPEC)) == rows(expected(spark))
+
+
+def test_stored_lines_are_read_without_a_shuffle_and_rejected_once(spark):
+    drops, lines = tables(spark)
+    lake = Lake(spark, new_work_dir(spark, "stream-test"))
+    batch = manifest_envelope(drops).unionByName(lines_envelope(lines, SPEC))
+    for n in (0, 1):  # the same files, stored twice
+        DropIngest(spark, lake, [SPEC]).process(batch, n)
+    stored = DropIngest(spark, lake, [SPEC]).stored_lines(SPEC, [day(2)])
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    rejected = spark.read.parquet(lake.quarantine_dir(SPEC)).select("drop_id", "line_no", "reason").collect()
+    assert [tuple(r) for r in rejected] == [(6, 2, "bad_header")]
+    assert rows(lake.read_history(SPEC)) == rows(expected(spark))
