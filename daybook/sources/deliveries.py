@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.sources.csvfiles import DIALECT, RECORDS
-from daybook.sources.lake import Lake
+from daybook.sources.lake import STORED_CODEC, Lake
 from daybook.spec import EntitySpec
 
 STORE_SCHEMA = T.StructType([
@@ -63,7 +63,7 @@ def store_files(lake: Lake, records: DataFrame) -> None:
     """
     numbered = records.withColumn("place", F.monotonically_increasing_id())
     (numbered.select(*STORE_SCHEMA.fieldNames()).write.partitionBy("entity", "ds", "file").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(_store(lake)))
+     .option("compression", STORED_CODEC).option("partitionOverwriteMode", "dynamic").parquet(_store(lake)))
 
 
 def stored_drops(lake: Lake, spec: EntitySpec, days: list) -> tuple[DataFrame, DataFrame]:
@@ -75,11 +75,13 @@ def stored_drops(lake: Lake, spec: EntitySpec, days: list) -> tuple[DataFrame, D
     rows = (lake.spark.read.schema(STORE_SCHEMA).parquet(_store(lake))
             .where((F.col("entity") == spec.name) & F.col("ds").isin(days)))
     text = F.coalesce("whole", F.array_join("fields", ",", ""))
-    # one row per delivered file: few enough for Spark to send them to every executor
     files = rows.groupBy("entity", "ds", "drop_id", "file", "file_name", "landed_at").agg(
         F.min("place").alias("first"), F.min_by(text, "place").alias("header"))
+    # one row per delivered file, found once and sent to every executor, so that no line is moved to join them
+    files = lake.spark.createDataFrame(files.collect(), files.schema)
     drops = files.select("drop_id", "entity", "ds", "file_name", "header", "landed_at")
-    lines = rows.join(files.select("ds", "file", "first", (F.col("header") == spec.header).alias("declared")), ["ds", "file"])
+    known = files.select("ds", "file", "first", (F.col("header") == spec.header).alias("declared"))
+    lines = rows.join(F.broadcast(known), ["ds", "file"])
     lines = lines.where(F.col("place") > F.col("first")).select(
         "drop_id", (F.col("place") - F.col("first") + 1).cast("int").alias("line_no"), "ds",
         *[F.when(F.col("declared"), F.col("fields")[k]).alias(name) for k, name in enumerate(spec.source_names)],

@@ -17,12 +17,9 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daybook.operators.changes import stamp_snapshot
 from daybook.operators.quality import day_completeness
-from daybook.operators.snapshot import line_quarantine, snapshot_by_day
-from daybook.plans.ingest import restate_from_bronze
+from daybook.plans.ingest import lines_to_bronze, restate_from_bronze
 from daybook.sources.deliveries import read_files, store_files, stored_drops
 from daybook.sources.extracts import accepted_drops
 from daybook.sources.lake import Lake
@@ -36,15 +33,11 @@ def load_days(lake: Lake, spec: EntitySpec, days: list[dt.date], controls: DataF
     control records, gets none.
     """
     lines, drops = stored_drops(lake, spec, days)
-    rejected = line_quarantine(lines, drops, spec)
-    lake.write_days(rejected, lake.quarantine_dir(spec), rejected.schema, days, keep_new_empty=False)
     ready = accepted_drops(drops, spec).select("ds").distinct()
     if controls is not None:
         ready = ready.join(day_completeness(lines, drops, controls, spec).where("complete"), "ds", "left_semi")
     loaded = sorted(r["ds"] for r in ready.collect())
-    if loaded:
-        snapshot = snapshot_by_day(lines.where(F.col("ds").isin(loaded)), drops, spec)
-        lake.write_days(stamp_snapshot(snapshot, spec), lake.bronze_dir(spec), spec.log_schema, loaded, by_day=True)
+    lines_to_bronze(lake, lines, drops, spec, days, loaded)
     return loaded
 
 

@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from daybook.operators.snapshot import line_quarantine
+from daybook.plans.ingest import lines_to_bronze
 from daybook.session import new_work_dir
-from daybook.sources.deliveries import stored_drops
+from daybook.sources.deliveries import read_files, store_files, stored_drops
+from daybook.sources.extracts import lines_of_accepted_drops
 from daybook.sources.lake import Lake
 from daybook.spec import ColumnSpec, EntitySpec
 from daybook.streaming.files import csv_files_to_bronze, run_file_stream
@@ -87,3 +89,25 @@ def test_a_half_delivered_day_deletes_nobody(spark, landing, lake):
     assert run() == first_day
     landing(3, D2, HEADER, "b,x,5", name="two.csv")
     assert run() == first_day | {("b", 5, "01", None, "02")}
+
+
+def test_lines_are_joined_to_their_files_where_they_lie(landing, lake):
+    landing(1, D1, HEADER, "a,x,1", "b,x,2")
+    csv_files_to_bronze(lake, landing.root, SPEC)
+    lines, drops = stored_drops(lake, SPEC, [D1])
+    for moved in (lines, lines_of_accepted_drops(lines, drops, SPEC)):
+        assert "hashpartitioning" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("most_repeated", [1, 1000])
+def test_repeated_keys_may_be_few_or_many(landing, lake, most_repeated):
+    landing(1, D1, HEADER, "a,x,1", "a,x,1", "b,x,1", "b,,1", "c,x,", "d,x,3")
+    landing(2, D2, HEADER, "a,x,1", "a,x,1.0", "c,x,")
+    landing(3, D3, HEADER, "a,x,1", "e,x,1", "e,x,2")
+    store_files(lake, read_files(lake.spark.read, landing.root, [SPEC]))
+    days = [D1, D2, D3]
+    lines_to_bronze(lake, *stored_drops(lake, SPEC, days), SPEC, days, days, most_repeated=most_repeated)
+    rows = sorted((r["ds"][-2:], r["staff_id"], r["note"], r["pay"]) for r in lake.read_bronze_days(SPEC).collect())
+    assert rows == [("01", "a", "x", 1), ("01", "c", "x", None), ("01", "d", "x", 3), ("02", "a", "x", 1), ("02", "c", "x", None), ("03", "a", "x", 1)]
+    assert quarantined(lake) == Counter({(1, 4, "conflicting_key"): 1, (1, 5, "conflicting_key"): 1,
+                                         (3, 3, "conflicting_key"): 1, (3, 4, "conflicting_key"): 1})
