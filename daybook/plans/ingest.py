@@ -9,17 +9,19 @@ log (a late day is restated with :func:`rebuild_history_from` instead).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.hashing import row_hash, values_digest
 from daybook.operators.changes import current_state, ds_text, snapshot_delta, stamp_snapshot
 from daybook.operators.history import backfill_history, snapshot_days
 from daybook.operators.snapshot import line_quarantine, repeated_keys, snapshot_by_day, snapshot_in_place
 from daybook.session import BROADCAST_MAX_ROWS
 from daybook.sources.extracts import accepted_drops
 from daybook.sources.lake import Lake
-from daybook.spec import EntitySpec
+from daybook.spec import ColumnSpec, EntitySpec
 
 
 class LoadError(RuntimeError):
@@ -163,28 +165,32 @@ def backfill_to_lake(lake: Lake, snapshot: DataFrame, days: DataFrame, spec: Ent
     return lake.read_history(spec)
 
 
-def rebuild_history_from(lake: Lake, snapshot: DataFrame, accepted: DataFrame, spec: EntitySpec, day) -> DataFrame:
+def rebuild_history_from(lake: Lake, snapshot: DataFrame, accepted: DataFrame, spec: EntitySpec, day, stored: bool = False) -> DataFrame:
     """Restate the log from ``day`` on, leaving earlier partitions untouched.
 
     The state before ``day`` is read from the stored log and continued with
     the snapshots from ``day`` on, in one pass: the state enters as a
     snapshot on its own day ordinal so that the same presence rules apply.
+    ``stored`` says that the snapshots are cheap to read again; changes are then
+    found from digests of the values, and the values stay where they lie.
     """
     d = _day(day)
-    history = lake.read_history(spec, before=d)
-    state = current_state(history, spec)
+    rows = snapshot.where(F.col("ds") >= F.lit(d)).select(*spec.business_columns, "ds")
+    day_rows = accepted.where(F.col("ds") >= F.lit(d)).select("ds")
     earlier = [x for x in lake.days_in(lake.silver_dir(spec)) if x < d]
-    prior_day = earlier[-1].isoformat() if earlier else None
-    later = snapshot.where(F.col("ds") >= F.lit(d)).select(*spec.business_columns, "ds")
-    days = snapshot_days(accepted.where(F.col("ds") >= F.lit(d)))
-    if prior_day is None:
-        log = backfill_history(later, days, spec)
+    if earlier:
+        seed_day = earlier[-1]
+        state = current_state(lake.read_history(spec, before=d), spec)
+        rows = state.select(*spec.business_columns, F.lit(seed_day).alias("ds")).unionByName(rows)
+        day_rows = day_rows.unionByName(lake.spark.createDataFrame([(seed_day,)], "ds date"))
+    days = snapshot_days(day_rows)
+    if stored:
+        digests = rows.select(spec.key, values_digest(spec.value_columns).alias("_values"), "ds")
+        log = backfill_history(digests, days, EntitySpec(spec.name, (spec.column(spec.key), ColumnSpec("_values", "_values"))))
     else:
-        seed_day = dt.date.fromisoformat(prior_day)
-        seed = state.select(*spec.business_columns, F.lit(seed_day).alias("ds"))
-        days = snapshot_days(accepted.where(F.col("ds") >= F.lit(d)).select("ds").unionByName(
-            lake.spark.createDataFrame([(seed_day,)], "ds date")))
-        log = backfill_history(seed.unionByName(later), days, spec).where(F.col("ds") >= F.lit(ds_text(d)))
+        log = backfill_history(rows, days, spec)
+    log = log.where(F.col("ds") >= F.lit(ds_text(d)))
+    if earlier:
         # the seed's own run start must survive: carry ds_first over from the stored state
         first = state.select(spec.key, F.col("ds_first").alias("_ds_first"))
         log = (log.join(first, spec.key, "left")
@@ -192,12 +198,40 @@ def rebuild_history_from(lake: Lake, snapshot: DataFrame, accepted: DataFrame, s
                                               F.coalesce("_ds_first", "ds_first")).otherwise(F.col("ds_first")))
                .drop("_ds_first"))
     day_list = [r[0] for r in days.where(F.col("ds") >= F.lit(d)).select("ds").collect()]
-    lake.write_history(log, spec, day_list, since=d)
+    changes = _valued_on(log, days, spec).persist() if stored else None
+    try:
+        lake.write_history(log if changes is None else with_values(changes, rows, spec), spec, day_list, since=d)
+    finally:
+        if changes is not None:
+            changes.unpersist()
     return lake.read_history(spec, since=d)
 
 
+def _valued_on(log: DataFrame, days: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Log rows without their values, and the snapshot day that has these: a tombstone's is the one before it."""
+    previous = days.select(F.date_format("ds", "yyyy-MM-dd").alias("ds"), "prev_ds")
+    valued = F.when(F.col("ds_deleted").isNotNull(), F.col("prev_ds")).otherwise(F.to_date("ds"))
+    return log.join(F.broadcast(previous), "ds").select(spec.key, "ds_first", "ds_deleted", "ds", valued.alias("_valued"))
+
+
+def with_values(changes: DataFrame, snapshot: DataFrame, spec: EntitySpec, most_changes: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Log rows with their values from the snapshots, which aren't moved on days with few changes.
+
+    ``changes`` are sent to every executor, in groups of days with up to
+    ``most_changes`` rows. A day with more, such as the first, is joined by key.
+    """
+    sizes = {r["_valued"]: r["count"] for r in changes.groupBy("_valued").count().collect()}
+    values = snapshot.select(*spec.business_columns, row_hash(spec).alias("row_hash"), F.col("ds").alias("_valued"))
+    parts = []
+    for group in _day_groups(sizes, most_changes) or [[]]:
+        mine = changes.where(F.col("_valued").isin(group))
+        few = sum(sizes[d] for d in group) <= most_changes
+        parts.append(values.where(F.col("_valued").isin(group)).join(F.broadcast(mine) if few else mine, [spec.key, "_valued"]))
+    return reduce(DataFrame.unionByName, parts).select(*spec.log_columns)
+
+
 def restate_from_bronze(lake: Lake, spec: EntitySpec, first: dt.date) -> None:
     """Append to the log or restate it from ``first`` on, with every bronze day from then on."""
     days = [d for d in lake.days_in(lake.bronze_dir(spec)) if d >= first]
     snapshot = bronze_as_snapshot(lake.read_bronze_days(spec, since=first), spec)
-    rebuild_history_from(lake, snapshot, lake.spark.createDataFrame([(d,) for d in days], "ds date"), spec, first)
+    rebuild_history_from(lake, snapshot, lake.spark.createDataFrame([(d,) for d in days], "ds date"), spec, first, stored=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.history import backfill_history, snapshot_days
 from daybook.operators.snapshot import build_snapshot
+from daybook.plans.ingest import _valued_on, with_values
 from daybook.session import new_work_dir
 from daybook.sources.extracts import DROPS_SCHEMA, accepted_drops, lines_schema
 from daybook.sources.lake import Lake
@@ -121,3 +122,12 @@ def test_stored_lines_are_read_without_a_shuffle_and_rejected_once(spark):
     rejected = spark.read.parquet(lake.quarantine_dir(SPEC)).select("drop_id", "line_no", "reason").collect()
     assert [tuple(r) for r in rejected] == [(6, 2, "bad_header")]
     assert rows(lake.read_history(SPEC)) == rows(expected(spark))
+
+
+def test_log_rows_get_their_values_from_the_snapshots(spark):
+    drops, lines = tables(spark)
+    days, snapshot = snapshot_days(accepted_drops(drops, SPEC)), build_snapshot(lines, drops, SPEC)
+    changes = _valued_on(expected(spark), days, SPEC)
+    assert "pay" not in changes.columns
+    for most_changes in (1, 1000):  # days with many changes, and with few
+        assert rows(with_values(changes, snapshot, SPEC, most_changes)) == rows(expected(spark))
