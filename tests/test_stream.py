@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.history import backfill_history, snapshot_days
 from daybook.operators.snapshot import build_snapshot
-from daybook.plans.ingest import _valued_on, with_values
+from daybook.plans.ingest import _distinct_by_key, _valued_on, with_values
 from daybook.session import new_work_dir
 from daybook.sources.extracts import DROPS_SCHEMA, accepted_drops, lines_schema
 from daybook.sources.lake import Lake
@@ -131,3 +131,10 @@ def test_log_rows_get_their_values_from_the_snapshots(spark):
     assert "pay" not in changes.columns
     for most_changes in (1, 1000):  # days with many changes, and with few
         assert rows(with_values(changes, snapshot, SPEC, most_changes)) == rows(expected(spark))
+
+
+def test_daily_snapshots_are_dealt_out_once(spark):
+    snapshot = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "staff_id string, pay long")
+    once = _distinct_by_key(snapshot, SPEC)
+    assert once.groupBy("staff_id").count()._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert sorted(r["staff_id"] for r in once.collect()) == ["a", "b"]
