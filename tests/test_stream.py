@@ -124,6 +124,16 @@ def test_stored_lines_are_read_without_a_shuffle_and_rejected_once(spark):
     assert rows(lake.read_history(SPEC)) == rows(expected(spark))
 
 
+def test_lines_and_snapshots_are_written_without_being_kept(spark, monkeypatch):
+    drops, lines = tables(spark)
+    lake = Lake(spark, new_work_dir(spark, "stream-test"))
+    kept, persist = [], type(lines).persist
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    DropIngest(spark, lake, [SPEC]).process(manifest_envelope(drops).unionByName(lines_envelope(lines, SPEC)), 0)
+    assert kept and not [columns for columns in kept if {"fields", "pay"} & set(columns)]
+    assert rows(lake.read_history(SPEC)) == rows(expected(spark))
+
+
 def test_log_rows_get_their_values_from_the_snapshots(spark):
     drops, lines = tables(spark)
     days, snapshot = snapshot_days(accepted_drops(drops, SPEC)), build_snapshot(lines, drops, SPEC)
